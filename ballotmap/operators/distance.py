@@ -68,18 +68,13 @@ def nearest_outline(
         F.col("px"), F.col("py"),
         *( [F.col(feature_col).alias("feature_id")] if match else []),
     ).filter(F.col("px").isNotNull() & F.col("py").isNotNull())
-    if match:
-        keys_out = keys
-    else:
-        keys_out = keys
-    spark = points.sparkSession
     pending = base.withColumn("r", F.lit(1).cast("long")).withColumn("layer", F.lit(layer))
     done: DataFrame | None = None
     for _ in range(max_rounds):
         pending = pending.checkpoint(eager=True)
         if pending.isEmpty():
             break
-        found = _search(index, pending, keys, match)
+        found = _search(index, pending, keys, match).checkpoint(eager=True)
         best = found.groupBy(*keys, "r").agg(F.min("distance").alias("d"))
         need = (F.floor(F.col("d") / F.lit(index.grid.size)) + 1).cast("long")
         state = pending.join(best.drop("r"), keys, "left").withColumn("need", need)

@@ -35,12 +35,21 @@ def place_locations(places: DataFrame, index: PolygonIndex, old: DataFrame, new:
 
 
 def assign_places(places: DataFrame, index: PolygonIndex, old: DataFrame, new: DataFrame) -> DataFrame:
-    """One row per place row and combination of containing old and new districts (nulls if none)."""
+    """One row per place row and combination of containing old and new districts (nulls if none).
+
+    Places are located on both maps in one pass; each place's (short) lists of
+    containing districts are then expanded into their combinations.
+    """
     loc = place_locations(places, index, old, new)
-    old_loc = loc.filter(F.col("layer") == "old").select("voting_place_id", F.col("ed_name").alias("spatial_ed_2017"))
-    new_loc = loc.filter(F.col("layer") == "new").select("voting_place_id", F.col("ed_name").alias("spatial_ed_2024"))
+    per_place = loc.groupBy("voting_place_id").agg(
+        F.collect_list(F.when(F.col("layer") == "old", F.col("ed_name"))).alias("_old"),
+        F.collect_list(F.when(F.col("layer") == "new", F.col("ed_name"))).alias("_new"),
+    )
+    combos = per_place.select("voting_place_id", F.explode_outer("_old").alias("spatial_ed_2017"), "_new").select(
+        "voting_place_id", "spatial_ed_2017", F.explode_outer("_new").alias("spatial_ed_2024")
+    )
     rows = places.select("voting_place_id", "street_address", "locality", F.col("ed_name").alias("official_ed_2017"), "x", "y")
-    return rows.join(old_loc, "voting_place_id", "left").join(new_loc, "voting_place_id", "left").select(*ASSIGN_COLUMNS)
+    return rows.join(combos, "voting_place_id", "left").select(*ASSIGN_COLUMNS)
 
 
 def assignment_match_rate(assign: DataFrame) -> DataFrame:
