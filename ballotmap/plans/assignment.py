@@ -31,7 +31,7 @@ def place_locations(places: DataFrame, index: PolygonIndex, old: DataFrame, new:
     names = old.select(F.lit("old").alias("layer"), "feature_id", "ed_name").unionByName(
         new.select(F.lit("new").alias("layer"), "feature_id", "ed_name")
     )
-    return found.join(F.broadcast(names), ["layer", "feature_id"])
+    return found.join(names, ["layer", "feature_id"])
 
 
 def assign_places(places: DataFrame, index: PolygonIndex, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -162,8 +162,8 @@ def official_name_audit(places: DataFrame, old: DataFrame) -> DataFrame:
     )
     exact = old.select(F.col("ed_name").alias("official_name"), F.lit(True).alias("exact")).distinct()
     keys = old.select(name_key("ed_name").alias("name_key"), F.lit(True).alias("matched")).distinct()
-    out = names.withColumn("name_key", name_key("official_name")).join(F.broadcast(exact), "official_name", "left").join(
-        F.broadcast(keys), "name_key", "left"
+    out = names.withColumn("name_key", name_key("official_name")).join(exact, "official_name", "left").join(
+        keys, "name_key", "left"
     )
     return out.select(
         "official_name", "name_key",
@@ -188,7 +188,7 @@ def nearest_district_for_unassigned(places: DataFrame, index: PolygonIndex, old:
         .join(loc, "voting_place_id", "left_anti")
     )
     near = nearest_outline(index, pts, ["voting_place_id"], "old")
-    return near.join(F.broadcast(old.select("feature_id", F.col("ed_name").alias("nearest_ed"))), "feature_id").select(
+    return near.join(old.select("feature_id", F.col("ed_name").alias("nearest_ed")), "feature_id").select(
         "voting_place_id", "nearest_ed", "feature_id", F.col("distance").alias("distance_m")
     )
 

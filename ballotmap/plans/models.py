@@ -36,7 +36,7 @@ def served_district_examples(places: DataFrame, index: PolygonIndex, old: DataFr
     )
     return (
         pts.withColumn("_key", name_key("ed_name"))
-        .join(F.broadcast(keys), "_key", "left")
+        .join(keys, "_key", "left")
         .join(inside, "voting_place_id", "left")
         .select(
             "voting_place_id", "x", "y", "label_feature_id",
@@ -63,7 +63,7 @@ def predict_served(model, rows: DataFrame, old: DataFrame) -> DataFrame:
     out = scored.withColumn("_fid", F.element_at(lookup, F.col("prediction").cast("int") + 1)).withColumn(
         "confidence", F.array_max(vector_to_array("probability"))
     )
-    return out.join(F.broadcast(names), "_fid", "left").select("voting_place_id", "predicted_ed", "confidence")
+    return out.join(names, "_fid", "left").select("voting_place_id", "predicted_ed", "confidence")
 
 
 def impute_served_district(places: DataFrame, index: PolygonIndex, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -238,7 +238,7 @@ def party_votes_on_old_map(results: DataFrame, mp: MapPair, event_name: str = GE
         F.sum("votes_considered").alias("votes")
     )
     new_keys = mp.new.select(F.col("feature_id").alias("new_feature_id"), name_key("ed_name").alias("_key"))
-    by_new = votes.join(F.broadcast(new_keys), "_key").select("new_feature_id", "affiliation", "votes")
+    by_new = votes.join(new_keys, "_key").select("new_feature_id", "affiliation", "votes")
     ov = overlay_pairs(mp)
     moved = ov.join(by_new, "new_feature_id").withColumn(
         "part", F.col("votes").cast("double") * F.col("overlap_area_m2") / F.col("new_area_m2")
@@ -251,7 +251,7 @@ def by_election_swing(results: DataFrame, mp: MapPair) -> DataFrame:
         F.lower(F.col("event_name")).contains("by-election") & (F.col("vote_category") == "Valid") & F.col("candidate").isNotNull()
     )
     old_keys = mp.old.select(F.col("feature_id").alias("old_feature_id"), name_key("ed_name").alias("_key"))
-    by = by_rows.withColumn("_key", name_key("ed_name")).join(F.broadcast(old_keys), "_key").groupBy(
+    by = by_rows.withColumn("_key", name_key("ed_name")).join(old_keys, "_key").groupBy(
         "event_name", "old_feature_id", "affiliation"
     ).agg(F.sum("votes_considered").alias("v"))
     by_total = F.sum("v").over(Window.partitionBy("event_name", "old_feature_id"))
