@@ -28,11 +28,19 @@ def point_segment_distance(px: Column, py: Column) -> Column:
 def _search(index: PolygonIndex, pts: DataFrame, keys: list[str], match_feature: bool) -> DataFrame:
     """Per (point, feature) nearest distance among segments within each point's radius ``r``."""
     g = index.grid
+
+    def span(centre: str, lo: str, hi: str) -> Column:
+        # cells within radius r, clipped to the feature's own cell range when one is known
+        a, b = F.col(centre) - F.col("r"), F.col(centre) + F.col("r")
+        if match_feature:
+            a, b = F.greatest(a, F.col(lo)), F.least(b, F.col(hi))
+        return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<long>"))
+
     around = (
         pts.withColumn("ci", g.col(F.col("px")))
         .withColumn("cj", g.row(F.col("py")))
-        .withColumn("i", F.explode(F.sequence(F.col("ci") - F.col("r"), F.col("ci") + F.col("r"))))
-        .withColumn("j", F.explode(F.sequence(F.col("cj") - F.col("r"), F.col("cj") + F.col("r"))))
+        .withColumn("i", F.explode(span("ci", "bi0", "bi1")))
+        .withColumn("j", F.explode(span("cj", "bj0", "bj1")))
     )
     segs = index.cells.filter(F.col("parity") == 0).select("layer", "feature_id", "i", "j", "x1", "y1", "x2", "y2")
     on = ["layer", "i", "j"] + (["feature_id"] if match_feature else [])
@@ -68,7 +76,27 @@ def nearest_outline(
         F.col("px"), F.col("py"),
         *( [F.col(feature_col).alias("feature_id")] if match else []),
     ).filter(F.col("px").isNotNull() & F.col("py").isNotNull())
-    pending = base.withColumn("r", F.lit(1).cast("long")).withColumn("layer", F.lit(layer))
+    start = F.lit(1).cast("long")
+    if match:
+        # a feature's segments lie inside its box, so the search starts at the box's distance and
+        # never looks at cells outside the box's cell range
+        boxes = index.cells.filter((F.col("parity") == 0) & (F.col("layer") == layer)).groupBy("feature_id").agg(
+            F.min(F.least("x1", "x2")).alias("bx0"), F.max(F.greatest("x1", "x2")).alias("bx1"),
+            F.min(F.least("y1", "y2")).alias("by0"), F.max(F.greatest("y1", "y2")).alias("by1"),
+            F.min("i").alias("bi0"), F.max("i").alias("bi1"), F.min("j").alias("bj0"), F.max("j").alias("bj1"),
+        )
+        gap = F.hypot(
+            F.greatest(F.col("bx0") - F.col("px"), F.lit(0.0), F.col("px") - F.col("bx1")),
+            F.greatest(F.col("by0") - F.col("py"), F.lit(0.0), F.col("py") - F.col("by1")),
+        )
+        base = base.join(boxes, "feature_id").withColumn(
+            "r0", F.greatest(start, (F.floor(gap / F.lit(index.grid.size)) + 1).cast("long"))
+        ).drop("bx0", "bx1", "by0", "by1")
+        start = F.col("r0")
+    pending = base.withColumn("r", start).withColumn("layer", F.lit(layer))
+    if match:
+        pending = pending.drop("r0")
+        base = base.drop("r0")
     done: DataFrame | None = None
     for _ in range(max_rounds):
         pending = pending.checkpoint(eager=True)

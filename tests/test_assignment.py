@@ -60,3 +60,30 @@ def test_places_per_district_counts_empty_districts(spark):
     p, index, old, new = _setup(spark)
     got = {r[1]: r[2] for r in assignment.places_per_district(p, index, old, new).collect()}
     assert got == {"A": 3, "X": 1, "Y": 1, "Z": 2, "W": 1, "T": 0}
+
+
+def test_outline_distance_equals_full_scan(spark, data_dir):
+    """The cell search gives the same distance as scanning every segment of the served district."""
+    from ballotmap.functions import name_key
+    from ballotmap.operators.distance import point_segment_distance
+    from ballotmap.operators.geometry import segments
+    from ballotmap.plans.common import layers_index
+    from ballotmap.sources.tables import RawTables
+
+    for folder in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
+        raw = RawTables(spark, folder)
+        old, new = raw.layer("old"), raw.layer("new")
+        index = layers_index(raw)
+        got = assignment.distance_to_own_boundary(raw.places(), index, old, new)
+        served = got.withColumn("k", name_key("serves_district")).join(
+            old.select(name_key("ed_name").alias("k"), "feature_id"), "k"
+        ).join(raw.places().select("voting_place_id", F.col("x").alias("px"), F.col("y").alias("py")).distinct(), "voting_place_id")
+        segs = segments(old, keep=["feature_id"])
+        scan = served.join(segs, "feature_id").groupBy("voting_place_id").agg(
+            F.min(point_segment_distance(F.col("px"), F.col("py"))).alias("scan")
+        )
+        rows = got.join(scan, "voting_place_id", "left").select("voting_place_id", "distance_m", "scan").collect()
+        assert rows, folder
+        for vid, dist, full in rows:
+            assert (dist is None) == (full is None), (folder, vid)
+            assert dist is None or abs(dist - full) < 1e-6, (folder, vid, dist, full)
