@@ -1,3 +1,6 @@
+import math
+from decimal import Decimal
+
 from pyspark.sql import functions as F
 
 from ballotmap.sources.geojson import parse_layer, usable_layer
@@ -38,3 +41,22 @@ def rows(df, *order):
 
 def col_sorted(df):
     return sorted(tuple(r) for r in df.select(*[F.col(c) for c in df.columns]).collect())
+
+
+def _norm(v):
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 4)
+    if isinstance(v, Decimal):
+        return str(v)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def norm_row(row):
+    """A result row with floats rounded and decimals as text, for comparing engines."""
+    return tuple(_norm(v) for v in row)
+
+
+def sort_key(row):
+    return tuple((x is None, str(x)) for x in row)
