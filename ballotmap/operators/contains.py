@@ -42,11 +42,13 @@ class PolygonIndex:
     ``cells`` holds (layer, feature_id, i, j, x1, y1, x2, y2, parity): one row
     per segment and touched cell (parity 0), and one row per cell whose
     right-bottom corner is inside the feature (parity 1, no segment).
+    ``reach`` is the larger of the index's column and row spans, in cells.
     """
 
     grid: Grid
     cells: DataFrame
     rows: int
+    reach: int = 0
 
     def for_join(self) -> DataFrame:
         """The cell table, broadcast only when its checked row count is small."""
@@ -87,7 +89,11 @@ def build_index(layers: DataFrame, grid: Grid | None = None) -> PolygonIndex:
         )
     )
     cells = seg_cells.unionByName(inside_cells).checkpoint(eager=True)
-    return PolygonIndex(grid, cells, cells.count())
+    # one small aggregate gives both the checked size and the span the distance search may cover
+    stats = cells.agg(
+        F.count(F.lit(1)).alias("n"), (F.max("i") - F.min("i")).alias("di"), (F.max("j") - F.min("j")).alias("dj")
+    ).first()
+    return PolygonIndex(grid, cells, int(stats["n"]), int(max(stats["di"] or 0, stats["dj"] or 0)))
 
 
 def locate(index: PolygonIndex, points: DataFrame, keys: list[str], x: str = "x", y: str = "y") -> DataFrame:

@@ -26,7 +26,10 @@ def point_segment_distance(px: Column, py: Column) -> Column:
 
 
 def _search(index: PolygonIndex, pts: DataFrame, keys: list[str], match_feature: bool) -> DataFrame:
-    """Per (point, feature) nearest distance among segments within each point's radius ``r``."""
+    """Per point, the nearest (distance, feature_id) among segments within its radius ``r``.
+
+    Points that meet no segment get no row; ties go to the smaller feature id.
+    """
     g = index.grid
 
     def span(centre: str, lo: str, hi: str) -> Column:
@@ -45,9 +48,8 @@ def _search(index: PolygonIndex, pts: DataFrame, keys: list[str], match_feature:
     segs = index.cells.filter(F.col("parity") == 0).select("layer", "feature_id", "i", "j", "x1", "y1", "x2", "y2")
     on = ["layer", "i", "j"] + (["feature_id"] if match_feature else [])
     hits = around.join(segs, on)
-    return hits.groupBy(*keys, "layer", "feature_id", "r").agg(
-        F.min(point_segment_distance(F.col("px"), F.col("py"))).alias("distance")
-    )
+    nearest = F.struct(point_segment_distance(F.col("px"), F.col("py")).alias("distance"), F.col("feature_id"))
+    return hits.groupBy(*keys).agg(F.min(nearest).alias("m"))
 
 
 def nearest_outline(
@@ -64,13 +66,10 @@ def nearest_outline(
     the result is (keys, feature_id, distance); points whose feature has no
     outline get no row. Without it, every feature of the layer competes and
     the result has one row per point: (keys, feature_id, distance), ties going
-    to the smaller feature id.
+    to the smaller feature id. Pass one row per key.
     """
     match = feature_col is not None
-    span = index.cells.agg(
-        (F.max("i") - F.min("i")).alias("di"), (F.max("j") - F.min("j")).alias("dj")
-    ).first()
-    limit = int(max(span["di"] or 0, span["dj"] or 0)) + 2
+    limit = index.reach + 2
     base = points.select(
         *keys,
         F.col("px"), F.col("py"),
@@ -97,32 +96,25 @@ def nearest_outline(
     if match:
         pending = pending.drop("r0")
         base = base.drop("r0")
+    cols = [*base.columns, "r", "layer"]
+    # the points are computed once; every later round reads the previous round's stored state
+    pending = pending.select(*cols).checkpoint(eager=True)
+    need = (F.floor(F.col("m.distance") / F.lit(index.grid.size)) + 1).cast("long")
     done: DataFrame | None = None
     for _ in range(max_rounds):
-        pending = pending.checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        found = _search(index, pending, keys, match).checkpoint(eager=True)
-        best = found.groupBy(*keys, "r").agg(F.min("distance").alias("d"))
-        need = (F.floor(F.col("d") / F.lit(index.grid.size)) + 1).cast("long")
-        state = pending.join(best.drop("r"), keys, "left").withColumn("need", need)
-        finished_keys = state.filter(F.col("d").isNotNull() & (F.col("need") <= F.col("r"))).select(*keys, "d")
-        final = found.join(finished_keys, keys).filter(F.col("distance") == F.col("d")) if not match else found.join(
-            finished_keys, keys
-        )
-        final = final.select(*keys, "feature_id", "distance")
+        state = pending.join(_search(index, pending, keys, match), keys, "left").withColumn("need", need)
+        state = state.checkpoint(eager=True)
+        # settled: a segment was found and no unseen cell can hold a nearer one
+        settled = F.col("m").isNotNull() & (F.col("need") <= F.col("r"))
+        final = state.filter(settled).select(*keys, F.col("m.feature_id").alias("feature_id"), F.col("m.distance").alias("distance"))
         done = final if done is None else done.unionByName(final)
-        retry = state.filter(
-            (F.col("d").isNotNull() & (F.col("need") > F.col("r")))
-            | (F.col("d").isNull() & (F.col("r") < limit))
+        pending = state.filter(
+            (F.col("m").isNotNull() & ~settled) | (F.col("m").isNull() & (F.col("r") < limit))
         ).withColumn(
-            "r",
-            F.when(F.col("d").isNotNull(), F.col("need")).otherwise(F.least(F.col("r") * 2, F.lit(limit))),
-        )
-        pending = retry.select(*base.columns, "r", "layer")
+            "r", F.when(F.col("m").isNotNull(), F.col("need")).otherwise(F.least(F.col("r") * 2, F.lit(limit)))
+        ).select(*cols)
+        if pending.isEmpty():
+            break
     if done is None:
         return base.limit(0).select(*keys, F.lit(None).cast("long").alias("feature_id"), F.lit(None).cast("double").alias("distance"))
-    if match:
-        return done
-    first = done.groupBy(*keys).agg(F.min(F.struct("distance", "feature_id")).alias("m"))
-    return first.select(*keys, F.col("m.feature_id").alias("feature_id"), F.col("m.distance").alias("distance"))
+    return done

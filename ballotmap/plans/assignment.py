@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ballotmap.functions import name_key, pct_round
 from ballotmap.operators.contains import PolygonIndex, locate
 from ballotmap.operators.distance import nearest_outline
-from ballotmap.plans.common import layers_index, raw_tables, unique_key_lookup
+from ballotmap.plans.common import layers_index, parsed_layers, raw_tables, unique_key_lookup
 from ballotmap.sources.store import replace_table
 
 ASSIGN_COLUMNS = [
@@ -228,7 +228,7 @@ def place_crosswalk(places: DataFrame, index: PolygonIndex, old: DataFrame, new:
 
 def _inputs(spark: SparkSession, folder: str):
     raw = raw_tables(spark, folder)
-    return raw.places(), layers_index(raw), raw.layer("old"), raw.layer("new")
+    return (raw.places(), layers_index(raw), *parsed_layers(raw))
 
 
 def assign_places_job(spark: SparkSession, folder: str) -> DataFrame:

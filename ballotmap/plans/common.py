@@ -8,16 +8,32 @@ from pyspark.sql import functions as F
 from ballotmap.functions import name_key
 from ballotmap.operators.contains import PolygonIndex, build_index
 from ballotmap.operators.geometry import layer_pair
+from ballotmap.session import checkpoint_root
 from ballotmap.sources.tables import RawTables
 
 _INDEXES: dict[tuple[int, str], PolygonIndex] = {}
+_LAYERS: dict[tuple[int, str], tuple[DataFrame, DataFrame]] = {}
+
+
+def parsed_layers(raw: RawTables) -> tuple[DataFrame, DataFrame]:
+    """The usable features of the old and new layers, parsed once per session and input folder.
+
+    Parsing the GeoJSON text is the costly part of reading a layer, so the
+    parsed rows are checkpointed to the shared folder and every later job
+    reads them from there instead of parsing again.
+    """
+    key = (id(raw.spark), raw.folder)
+    if key not in _LAYERS:
+        checkpoint_root(raw.spark)
+        _LAYERS[key] = (raw.layer("old").checkpoint(eager=True), raw.layer("new").checkpoint(eager=True))
+    return _LAYERS[key]
 
 
 def layers_index(raw: RawTables) -> PolygonIndex:
     """Grid index of both district layers, built once per session and input folder."""
     key = (id(raw.spark), raw.folder)
     if key not in _INDEXES:
-        _INDEXES[key] = build_index(layer_pair(raw.layer("old"), raw.layer("new")))
+        _INDEXES[key] = build_index(layer_pair(*parsed_layers(raw)))
     return _INDEXES[key]
 
 

@@ -18,7 +18,7 @@ from ballotmap.functions import name_key
 from ballotmap.operators.contains import PolygonIndex
 from ballotmap.operators.distance import nearest_outline
 from ballotmap.plans.assignment import place_locations
-from ballotmap.plans.common import layers_index, raw_tables
+from ballotmap.plans.common import layers_index, parsed_layers, raw_tables
 
 
 def served_district_examples(places: DataFrame, index: PolygonIndex, old: DataFrame, new: DataFrame) -> DataFrame:
@@ -115,9 +115,9 @@ def mismatch_risk(places: DataFrame, index: PolygonIndex, old: DataFrame, new: D
 
 def impute_served_district_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    return impute_served_district(raw.places(), layers_index(raw), raw.layer("old"), raw.layer("new"))
+    return impute_served_district(raw.places(), layers_index(raw), *parsed_layers(raw))
 
 
 def mismatch_risk_model_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    return mismatch_risk(raw.places(), layers_index(raw), raw.layer("old"), raw.layer("new"))
+    return mismatch_risk(raw.places(), layers_index(raw), *parsed_layers(raw))

@@ -18,7 +18,7 @@ from ballotmap.operators.overlay import (
     box_pairs, contact_pairs, feature_boxes, overlay_areas, shared_border_lengths, strip_pieces,
 )
 from ballotmap.operators.contains import locate
-from ballotmap.plans.common import layers_index, raw_tables
+from ballotmap.plans.common import layers_index, parsed_layers, raw_tables
 from ballotmap.plans.results import GENERAL_ELECTION, candidate_totals, valid_candidate_rows
 from ballotmap.sources.geojson import parse_layer
 from ballotmap.sources.store import replace_table
@@ -362,12 +362,12 @@ def district_profile(results: DataFrame, places: DataFrame, index, mp: MapPair,
 
 def _pair(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    return layer_pair(raw.layer("old"), raw.layer("new"))
+    return layer_pair(*parsed_layers(raw))
 
 
 def _map_pair(spark: SparkSession, folder: str) -> MapPair:
     raw = raw_tables(spark, folder)
-    return MapPair(raw.layer("old"), raw.layer("new"), layers_index(raw).grid)
+    return MapPair(*parsed_layers(raw), layers_index(raw).grid)
 
 
 def district_areas_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,7 +460,7 @@ def party_contiguous_blocs_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def notional_results_by_place_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    return notional_results_by_place(raw.results(), raw.places(), layers_index(raw), raw.layer("new"))
+    return notional_results_by_place(raw.results(), raw.places(), layers_index(raw), parsed_layers(raw)[1])
 
 
 def district_profile_job(spark: SparkSession, folder: str) -> DataFrame:

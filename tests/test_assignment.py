@@ -87,3 +87,27 @@ def test_outline_distance_equals_full_scan(spark, data_dir):
         for vid, dist, full in rows:
             assert (dist is None) == (full is None), (folder, vid)
             assert dist is None or abs(dist - full) < 1e-6, (folder, vid, dist, full)
+
+
+def test_nearest_outline_over_all_features_equals_full_scan(spark, data_dir):
+    """Searching every feature gives the nearest distance and the smallest tied feature id of a full scan."""
+    from ballotmap.operators.distance import nearest_outline, point_segment_distance
+    from ballotmap.operators.geometry import segments
+    from ballotmap.plans.common import layers_index
+    from ballotmap.sources.tables import RawTables
+
+    for folder in (f"{data_dir}/sf0.01", f"{data_dir}/odd"):
+        raw = RawTables(spark, folder)
+        old = raw.layer("old")
+        index = layers_index(raw)
+        pts = raw.places().select("voting_place_id", F.col("x").alias("px"), F.col("y").alias("py")).dropDuplicates(["voting_place_id"])
+        got = nearest_outline(index, pts, ["voting_place_id"], "old")
+        pairs = pts.filter(F.col("px").isNotNull()).join(segments(old, keep=["feature_id"]), how="cross")
+        scan = pairs.groupBy("voting_place_id").agg(
+            F.min(F.struct(point_segment_distance(F.col("px"), F.col("py")).alias("d"), "feature_id")).alias("m")
+        ).select("voting_place_id", F.col("m.feature_id").alias("fid"), F.col("m.d").alias("d"))
+        rows = scan.join(got, "voting_place_id", "left").select("voting_place_id", "fid", "d", "feature_id", "distance").collect()
+        assert rows, folder
+        for vid, fid, d, feature, dist in rows:
+            assert dist is not None and abs(dist - d) < 1e-6, (folder, vid, d, dist)
+            assert feature == fid, (folder, vid, fid, feature)
