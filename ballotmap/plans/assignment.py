@@ -91,7 +91,9 @@ def served_outline_distance(rows: DataFrame, index: PolygonIndex, old: DataFrame
 
 
 def assignment_mismatches(assign: DataFrame, index: PolygonIndex, old: DataFrame, k: int = 15) -> DataFrame:
-    mism = _mismatch_rows(assign)
+    # the mismatched rows feed both the distance search and the final grouping: store them once
+    # rather than locating every place twice
+    mism = _mismatch_rows(assign).checkpoint(eager=True)
     dist = served_outline_distance(mism.filter(F.col("x").isNotNull()), index, old, ["voting_place_id"])
     rows = mism.withColumn("served_key", name_key("official_ed_2017")).join(dist, ["voting_place_id", "served_key"], "left")
     grouped = rows.groupBy(
