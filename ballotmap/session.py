@@ -8,6 +8,8 @@ names in ``spark.checkpoint.dir``. A separate table folder may be named with
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 TABLE_DIR_CONF = "ballotmap.table.dir"
@@ -31,10 +33,17 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session; it must be set."""
+    """The shared checkpoint folder named by the session.
+
+    On a cluster it must be set. A local session (one machine, as in tests)
+    that names none gets a fresh scratch folder of its own.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="ballotmap-checkpoints-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; name a folder every executor can reach")
     if spark.sparkContext.getCheckpointDir() is None:
