@@ -1,9 +1,10 @@
-"""Connected components of an edge table by iterated minimum-label propagation.
+"""Connected components of an edge table by alternating star contraction.
 
-Each round sends every node's label across its edges and keeps the smallest
-label seen; it stops when a round changes nothing. Labels may be null, which
-counts as larger than any label, so a component's label is the smallest
-non-null starting label in it. Every round's labels are checkpointed to the
+Each round first hangs every node under the smallest neighbour of its own
+smaller neighbour, then ties a node's remaining smaller neighbours together
+under the smallest of them. Trees halve in depth each time, so the number of
+rounds grows with the logarithm of a component's diameter, and the loop ends
+only when a round changes nothing. Every round's edges are checkpointed to the
 shared checkpoint folder, which keeps lineage short and survives lost executors.
 """
 
@@ -15,26 +16,45 @@ from pyspark.sql import functions as F
 from ballotmap.session import checkpoint_root
 
 
-def connected_components(edges: DataFrame, labels: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node with its component's smallest starting label.
+def _signature(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
 
-    ``edges`` has columns src, dst (undirected); ``labels`` has node, label
-    for every node. Returns node, label.
+
+def component_roots(edges: DataFrame) -> DataFrame:
+    """The smallest node of each node's component, for nodes with an edge to another node.
+
+    ``edges`` has columns src, dst (undirected, any orderable type; rows with
+    a null end and self-edges are ignored). Returns node, root; a component's
+    smallest node itself has no row.
     """
     checkpoint_root(edges.sparkSession)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    links = both.filter(F.col("src") != F.col("dst")).distinct().checkpoint(eager=True)
-    current = labels.select("node", "label").checkpoint(eager=True)
-    for _ in range(max_rounds):
-        sent = links.join(current.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(
-            F.min("label").alias("seen")
-        )
-        step = current.join(sent, "node", "left").select(
-            "node",
-            F.least("label", "seen").alias("label"),
-            (~F.least("label", "seen").eqNullSafe(F.col("label"))).alias("changed"),
-        ).checkpoint(eager=True)
-        current = step.select("node", "label")
-        if step.filter("changed").isEmpty():
+    links = (
+        edges.filter("src <> dst")
+        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+        .distinct()
+        .checkpoint(eager=True)
+    )
+    before = _signature(links)
+    while before[0]:
+        above = links.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("top"))
+        lifted = links.join(above, "lo", "left").select("hi", F.coalesce("top", "lo").alias("lo"))
+        lowest = lifted.groupBy("hi").agg(F.min("lo").alias("top"))
+        tied = lifted.join(lowest, "hi").filter("lo <> top").select(F.col("lo").alias("hi"), F.col("top").alias("lo"))
+        links = lowest.select("hi", F.col("top").alias("lo")).unionByName(tied).distinct().checkpoint(eager=True)
+        after = _signature(links)
+        if after == before:
             break
-    return current
+        before = after
+    return links.select(F.col("hi").alias("node"), F.col("lo").alias("root"))
+
+
+def connected_components(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Label every node with its component's smallest starting label.
+
+    ``edges`` has columns src, dst (undirected); ``labels`` has node, label
+    for every node. A null label counts as larger than any other. Returns
+    node, label.
+    """
+    rooted = labels.join(component_roots(edges), "node", "left").select("node", "label", F.coalesce("root", "node").alias("root"))
+    smallest = rooted.groupBy("root").agg(F.min("label").alias("label"))
+    return rooted.select("node", "root").join(smallest, "root").select("node", "label")
