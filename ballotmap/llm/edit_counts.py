@@ -144,14 +144,17 @@ def apply_edits(counted: DataFrame, ranks_file: str) -> DataFrame:
             out = []
             for text, chars, tokens, changes in zip(texts, trees["chars"], trees["tokens"], edits):
                 text, tree, encoded = text or "", TokenTree(list(map(int, chars)), list(map(int, tokens))), 0
-                changes = [(c["start"] or 0, c["end"] or 0, c["text"] or "") for c in (() if changes is None else changes) if c is not None]
-                for start, end, new in sorted(changes, reverse=True):
+                for start, end, new in sorted(((c["start"], c["end"], c["text"]) for c in changes), reverse=True):
                     text, tree, again = edit(text, tree, start, end, new, encoding)
                     encoded += again
                 out.append((tree.chars, tree.tokens, encoded))
             yield pd.DataFrame(out, columns=["chars", "tokens", "encoded_chars"])
 
-    return counted.withColumn("edited", update("text", "tree", "edits"))
+    known = lambda e: F.struct(
+        F.coalesce(e["start"], F.lit(0)).alias("start"), F.coalesce(e["end"], F.lit(0)).alias("end"), F.coalesce(e["text"], F.lit("")).alias("text")
+    )
+    edits = F.coalesce(F.transform(F.filter("edits", lambda e: e.isNotNull()), known), F.array())
+    return counted.withColumn("edited", update(F.col("text"), F.col("tree"), edits))
 
 
 def rank_file(folder: str | None = None) -> str:

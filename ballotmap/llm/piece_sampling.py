@@ -26,7 +26,7 @@ from ballotmap.llm.tables import read
 SHARPNESS = 1.0
 _SPACE = "▁"
 _UNIT = re.compile(r" *[^ \n]+| +|\n")
-_KEPT_PLACES = 6_000_000
+_KEPT_PLACES = 2_500_000
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -71,8 +71,13 @@ class PieceLattice:
                 for byte in self.bytes_of[i]:
                     whole = (whole * _BASE + byte + 1) % 2**64
                 hashes.setdefault(len(self.bytes_of[i]), []).append((whole, i))
-        self.known = {n: (np.array([h for h, _ in x], "u8"), np.array([i for _, i in x])) for n, x in
-                      ((n, sorted(x)) for n, x in hashes.items())}
+        #: For each length in bytes the hashes of its pieces in order, their ids, and which leading bits occur.
+        self.known = {}
+        for length, pairs in hashes.items():
+            known, ids = np.array([h for h, _ in sorted(pairs)], "u8"), np.array([i for _, i in sorted(pairs)], "i4")
+            likely = np.zeros(1 << 16, bool)
+            likely[known >> np.uint64(48)] = True
+            self.known[length] = known, ids, likely
         self.weights[self.byte_id] = self.weights[-1]
         self.clear()
 
@@ -91,10 +96,11 @@ class PieceLattice:
             window[length - 1 :] += hashes[: len(data) - length + 1] * np.uint64(power)
             power = power * _BASE % 2**64
             if length in self.known:
-                known, ids = self.known[length]
-                ends = window[length - 1 :]
-                at = np.minimum(np.searchsorted(known, ends), len(known) - 1)
-                pieces[length - 1 :, :, width - length] = np.where(known[at] == ends, ids[at], -1)
+                known, ids, likely = self.known[length]
+                end, word = np.nonzero(likely[window[length - 1 :] >> np.uint64(48)])
+                found = window[end + length - 1, word]
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                pieces[end + length - 1, word, width - length] = np.where(known[at] == found, ids[at], -1)
         lead = np.select([data < 0x80, data < 0xC0, data < 0xE0, data < 0xF0], [1, 0, 2, 3], 4)
         for length in range(1, 5):
             at, word = np.nonzero(lead == length)
