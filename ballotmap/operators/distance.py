@@ -33,10 +33,8 @@ def _search(index: PolygonIndex, pts: DataFrame, keys: list[str], match_feature:
     g = index.grid
 
     def span(centre: str, lo: str, hi: str) -> Column:
-        # cells within radius r, clipped to the feature's own cell range when one is known
-        a, b = F.col(centre) - F.col("r"), F.col(centre) + F.col("r")
-        if match_feature:
-            a, b = F.greatest(a, F.col(lo)), F.least(b, F.col(hi))
+        # cells within radius r, clipped to the cell range that holds segments
+        a, b = F.greatest(F.col(centre) - F.col("r"), F.col(lo)), F.least(F.col(centre) + F.col("r"), F.col(hi))
         return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<long>"))
 
     around = (
@@ -58,7 +56,6 @@ def nearest_outline(
     keys: list[str],
     layer: str,
     feature_col: str | None = None,
-    max_rounds: int = 24,
 ) -> DataFrame:
     """Distance from each point to the nearest outline segment of a layer.
 
@@ -69,52 +66,45 @@ def nearest_outline(
     to the smaller feature id. Pass one row per key.
     """
     match = feature_col is not None
-    limit = index.reach + 2
     base = points.select(
         *keys,
         F.col("px"), F.col("py"),
         *( [F.col(feature_col).alias("feature_id")] if match else []),
     ).filter(F.col("px").isNotNull() & F.col("py").isNotNull())
-    start = F.lit(1).cast("long")
+    # the segments searched lie inside a box, so the search starts at the box's distance and never
+    # looks at cells outside the box's cell range
+    outlines = index.cells.filter((F.col("parity") == 0) & (F.col("layer") == layer))
+    ranges = [
+        F.min(F.least("x1", "x2")).alias("bx0"), F.max(F.greatest("x1", "x2")).alias("bx1"),
+        F.min(F.least("y1", "y2")).alias("by0"), F.max(F.greatest("y1", "y2")).alias("by1"),
+        F.min("i").alias("bi0"), F.max("i").alias("bi1"), F.min("j").alias("bj0"), F.max("j").alias("bj1"),
+    ]
     if match:
-        # a feature's segments lie inside its box, so the search starts at the box's distance and
-        # never looks at cells outside the box's cell range
-        boxes = index.cells.filter((F.col("parity") == 0) & (F.col("layer") == layer)).groupBy("feature_id").agg(
-            F.min(F.least("x1", "x2")).alias("bx0"), F.max(F.greatest("x1", "x2")).alias("bx1"),
-            F.min(F.least("y1", "y2")).alias("by0"), F.max(F.greatest("y1", "y2")).alias("by1"),
-            F.min("i").alias("bi0"), F.max("i").alias("bi1"), F.min("j").alias("bj0"), F.max("j").alias("bj1"),
-        )
-        gap = F.hypot(
-            F.greatest(F.col("bx0") - F.col("px"), F.lit(0.0), F.col("px") - F.col("bx1")),
-            F.greatest(F.col("by0") - F.col("py"), F.lit(0.0), F.col("py") - F.col("by1")),
-        )
-        base = base.join(boxes, "feature_id").withColumn(
-            "r0", F.greatest(start, (F.floor(gap / F.lit(index.grid.size)) + 1).cast("long"))
-        ).drop("bx0", "bx1", "by0", "by1")
-        start = F.col("r0")
-    pending = base.withColumn("r", start).withColumn("layer", F.lit(layer))
-    if match:
-        pending = pending.drop("r0")
-        base = base.drop("r0")
-    cols = [*base.columns, "r", "layer"]
+        boxed = base.join(outlines.groupBy("feature_id").agg(*ranges), "feature_id")
+    else:
+        whole = outlines.agg(*ranges).first().asDict()
+        boxed = base.withColumns({k: F.lit(v) for k, v in whole.items()}).filter(F.lit(whole["bi0"] is not None))
+    gap = F.hypot(
+        F.greatest(F.col("bx0") - F.col("px"), F.lit(0.0), F.col("px") - F.col("bx1")),
+        F.greatest(F.col("by0") - F.col("py"), F.lit(0.0), F.col("py") - F.col("by1")),
+    )
+    pending = boxed.withColumns({
+        "r": F.greatest(F.lit(1), F.floor(gap / F.lit(index.grid.size)) + 1).cast("long"), "layer": F.lit(layer)
+    }).drop("bx0", "bx1", "by0", "by1")
+    cols = pending.columns
     # the points are computed once; every later round reads the previous round's stored state
     pending = pending.select(*cols).checkpoint(eager=True)
     need = (F.floor(F.col("m.distance") / F.lit(index.grid.size)) + 1).cast("long")
     done: DataFrame | None = None
-    for _ in range(max_rounds):
+    while done is None or not pending.isEmpty():
         state = pending.join(_search(index, pending, keys, match), keys, "left").withColumn("need", need)
         state = state.checkpoint(eager=True)
         # settled: a segment was found and no unseen cell can hold a nearer one
         settled = F.col("m").isNotNull() & (F.col("need") <= F.col("r"))
         final = state.filter(settled).select(*keys, F.col("m.feature_id").alias("feature_id"), F.col("m.distance").alias("distance"))
         done = final if done is None else done.unionByName(final)
-        pending = state.filter(
-            (F.col("m").isNotNull() & ~settled) | (F.col("m").isNull() & (F.col("r") < limit))
-        ).withColumn(
-            "r", F.when(F.col("m").isNotNull(), F.col("need")).otherwise(F.least(F.col("r") * 2, F.lit(limit)))
+        # a layer always has a segment in its own cell range, so a doubling radius ends at one
+        pending = state.filter(~settled | F.col("m").isNull()).withColumn(
+            "r", F.when(F.col("m").isNotNull(), F.col("need")).otherwise(F.col("r") * 2)
         ).select(*cols)
-        if pending.isEmpty():
-            break
-    if done is None:
-        return base.limit(0).select(*keys, F.lit(None).cast("long").alias("feature_id"), F.lit(None).cast("double").alias("distance"))
     return done

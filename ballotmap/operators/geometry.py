@@ -65,8 +65,8 @@ def shape_centroid(geometry: Column) -> Column:
         lambda acc, m: F.struct((acc["a"] + m["a"]).alias("a"), (acc["mx"] + m["mx"]).alias("mx"), (acc["my"] + m["my"]).alias("my")),
     )
     return F.struct(
-        (x0 + total["mx"] / total["a"]).alias("cx"),
-        (y0 + total["my"] / total["a"]).alias("cy"),
+        (x0 + F.try_divide(total["mx"], total["a"])).alias("cx"),
+        (y0 + F.try_divide(total["my"], total["a"])).alias("cy"),
     )
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ballotmap.functions import name_key, pct_round
 from ballotmap.operators.contains import PolygonIndex, locate
 from ballotmap.operators.distance import nearest_outline
-from ballotmap.plans.common import layers_index, parsed_layers, raw_tables, unique_key_lookup
+from ballotmap.plans.common import layers_index, parsed_layers, raw_tables, single_match, unique_key_lookup
 from ballotmap.sources.store import replace_table
 
 ASSIGN_COLUMNS = [
@@ -81,7 +81,7 @@ def served_outline_distance(rows: DataFrame, index: PolygonIndex, old: DataFrame
     """
     lookup = unique_key_lookup(old, "served")
     pts = rows.select(*keys, F.col("x").alias("px"), F.col("y").alias("py"), name_key("official_ed_2017").alias("served_key")).distinct()
-    with_feature = pts.join(lookup, "served_key", "left")
+    with_feature = pts.join(lookup, "served_key", "left").withColumn("served_feature_id", single_match("served"))
     dist = nearest_outline(
         index, with_feature.filter(F.col("served_feature_id").isNotNull()), keys + ["served_key"], "old", "served_feature_id"
     )
@@ -94,6 +94,10 @@ def assignment_mismatches(assign: DataFrame, index: PolygonIndex, old: DataFrame
     # the mismatched rows feed both the distance search and the final grouping: store them once
     # rather than locating every place twice
     mism = _mismatch_rows(assign).checkpoint(eager=True)
+    # the ranking does not need distances, so only places of the reported pairs are measured
+    pair = ["official_ed_2017", "spatial_ed_2017"]
+    largest = mism.groupBy(*pair).count().orderBy(F.desc("count"), *pair).limit(k).drop("count")
+    mism = mism.join(F.broadcast(largest), pair)
     dist = served_outline_distance(mism.filter(F.col("x").isNotNull()), index, old, ["voting_place_id"])
     rows = mism.withColumn("served_key", name_key("official_ed_2017")).join(dist, ["voting_place_id", "served_key"], "left")
     grouped = rows.groupBy(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmap.functions import name_key
@@ -37,26 +37,22 @@ def layers_index(raw: RawTables) -> PolygonIndex:
     return _INDEXES[key]
 
 
-def index_for(old: DataFrame, new: DataFrame) -> PolygonIndex:
-    return build_index(layer_pair(old, new))
-
-
 def unique_key_lookup(layer: DataFrame, prefix: str) -> DataFrame:
-    """(name key -> feature_id) for a layer, failing the job if two features share a key.
+    """(name key -> feature_id, features) for a layer; ``features`` counts those that share the key.
 
-    This is the scalar-lookup rule: no match gives null after a left join,
-    and more than one match is an error rather than a silent duplicate.
+    This is the scalar-lookup rule: no match gives null after a left join, and
+    ``single_match`` fails a looked-up row that has more than one match.
     """
-    grouped = layer.groupBy(name_key("ed_name").alias(f"{prefix}_key")).agg(
-        F.count(F.lit(1)).alias("_n"), F.min("feature_id").alias(f"{prefix}_feature_id")
-    )
-    return grouped.select(
-        f"{prefix}_key",
-        F.when(F.col("_n") > 1, F.raise_error(F.concat(F.lit("more than one district has the name key "), F.col(f"{prefix}_key"))))
-        .otherwise(F.col(f"{prefix}_feature_id"))
-        .alias(f"{prefix}_feature_id"),
+    return layer.groupBy(name_key("ed_name").alias(f"{prefix}_key")).agg(
+        F.count(F.lit(1)).alias(f"{prefix}_features"), F.min("feature_id").alias(f"{prefix}_feature_id")
     )
 
 
+def single_match(prefix: str) -> Column:
+    """The looked-up feature id, failing the row if several features share its key."""
+    several = F.concat(F.lit("more than one district has the name key "), F.col(f"{prefix}_key"))
+    return F.when(F.col(f"{prefix}_features") > 1, F.raise_error(several)).otherwise(F.col(f"{prefix}_feature_id"))
+
+
 def raw_tables(spark: SparkSession, folder: str) -> RawTables:
     return RawTables(spark, folder)

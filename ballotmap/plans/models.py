@@ -46,12 +46,13 @@ def served_district_examples(places: DataFrame, index: PolygonIndex, old: DataFr
 
 
 def served_district_model(train: DataFrame, seed: int = 7) -> Pipeline:
-    """Random forest over position and the containing district."""
+    """Random forest over position and the containing district, with room for every district in ``train``."""
+    districts = train.select("inside").distinct().count()
     return Pipeline(stages=[
         StringIndexer(inputCol="inside", outputCol="inside_idx", handleInvalid="keep"),
         StringIndexer(inputCol="label_str", outputCol="label", handleInvalid="keep"),
         VectorAssembler(inputCols=["x", "y", "inside_idx"], outputCol="features"),
-        RandomForestClassifier(numTrees=20, maxDepth=12, maxBins=64, seed=seed, labelCol="label"),
+        RandomForestClassifier(numTrees=20, maxDepth=12, maxBins=max(64, districts + 2), seed=seed, labelCol="label"),
     ])
 
 
@@ -71,7 +72,7 @@ def impute_served_district(places: DataFrame, index: PolygonIndex, old: DataFram
     labelled = ex.filter(F.col("label_feature_id").isNotNull())
     target_ids = places.filter(F.col("x").isNotNull() & F.col("y").isNotNull()).join(
         labelled.select("voting_place_id"), "voting_place_id", "left_anti"
-    ).select("voting_place_id").distinct()
+    ).join(old.select(name_key("ed_name").alias("_known")), name_key(places["ed_name"]) == F.col("_known"), "left_anti").select("voting_place_id").distinct()
     model = served_district_model(labelled).fit(labelled)
     targets = ex.join(target_ids, "voting_place_id")
     return predict_served(model, targets, old)
@@ -101,7 +102,7 @@ def mismatch_risk(places: DataFrame, index: PolygonIndex, old: DataFrame, new: D
     ).withColumn("place_text", F.coalesce(F.col("place_name"), F.lit("")))
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="place_text", outputCol="words", pattern="\\W+"),
-        HashingTF(inputCol="words", outputCol="name_tf", numFeatures=256),
+        HashingTF(inputCol="words", outputCol="name_tf", numFeatures=1 << 18),
         VectorAssembler(inputCols=["log_distance", "name_tf"], outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01, labelCol="label"),
     ])

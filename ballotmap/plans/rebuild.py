@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ballotmap.operators.contains import build_index
+from ballotmap.operators.geometry import layer_pair
 from ballotmap.plans import assignment, loading, redistribution, results
-from ballotmap.plans.common import layers_index, raw_tables
+from ballotmap.plans.common import raw_tables
 from ballotmap.sources.store import replace_table, replace_view
 
 
@@ -28,9 +30,12 @@ def rebuild_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
     old = layers.filter(F.col("layer") == "old").select("feature_id", "ed_name", "ed_abbreviation", "geometry")
     new = layers.filter(F.col("layer") == "new").select("feature_id", "ed_name", "ed_abbreviation", "geometry")
     keep("table_voting_places_points", loading.load_voting_places(raw.read("voting_places")))
-    accepted = keep("table_results_accepted", loading.conform_results(raw.results()))
-    index = layers_index(raw)
-    places = raw.places()
+    keep("table_results_accepted", loading.conform_results(raw.results()))
+    # a text longer than its column does not make a count wrong, so totals take every row of the file
+    counted, places = raw.results(), raw.places()
+    index = build_index(layer_pair(old, new))
+    keep("layer_counts", results.layer_counts(raw.layer_raw("new"), raw.layer_raw("old"), raw.read("voting_places")))
+    keep("event_counts", results.event_counts(counted))
 
     assign = keep("table_voting_place_assignment", replace_table(assignment.assign_places(places, index, old, new), "voting_place_assignment"))
     keep("assignment_match_rate", assignment.assignment_match_rate(assign))
@@ -44,10 +49,10 @@ def rebuild_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
     keep("new_district_origins", redistribution.new_district_origins(overlap))
     keep("mixed_origin_scores", redistribution.mixed_origin_scores(overlap))
 
-    totals = keep("table_candidate_totals", replace_table(results.candidate_totals(accepted), "candidate_totals"))
+    totals = keep("table_candidate_totals", replace_table(results.candidate_totals(counted), "candidate_totals"))
     keep("closest_races", results.closest_races(totals))
     keep("party_seats", results.party_seats(totals))
-    keep("voting_channel_mix", results.voting_channel_mix(accepted))
+    keep("voting_channel_mix", results.voting_channel_mix(counted))
     margins = replace_view(results.district_margins(totals, new), "district_margins")
     done.append((len(done) + 1, "view_district_margins", margins.count()))
     return spark.createDataFrame(done, "step int, output string, rows long")

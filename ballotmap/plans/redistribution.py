@@ -7,6 +7,8 @@ splits, merges, renames and connected groups of districts.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,17 @@ def boundary_segments(pair: DataFrame) -> DataFrame:
     return segments(pair, keep=["layer", "feature_id"]).drop("orient")
 
 
+def district_compactness(pair: DataFrame) -> DataFrame:
+    """Area, outline length and 4 pi area / length squared: 1 for a circle, lower for odder shapes."""
+    sides = segments(pair, keep=["layer", "feature_id"]).groupBy("layer", "feature_id").agg(
+        F.sum(F.hypot(F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1"))).alias("perimeter_m")
+    )
+    shapes = pair.select("layer", "feature_id", "ed_name", shape_area(F.col("geometry")).alias("area_m2"))
+    return shapes.join(sides, ["layer", "feature_id"], "left").withColumn("perimeter_m", F.coalesce("perimeter_m", F.lit(0.0))).withColumn(
+        "compactness", F.try_divide(F.lit(4 * math.pi) * F.col("area_m2"), F.col("perimeter_m") * F.col("perimeter_m"))
+    )
+
+
 def district_centroids(pair: DataFrame) -> DataFrame:
     c = shape_centroid(F.col("geometry"))
     return pair.select("layer", "feature_id", "ed_name", c["cx"].alias("cx"), c["cy"].alias("cy"))
@@ -55,7 +68,7 @@ def layer_area_balance(parsed_pair: DataFrame) -> DataFrame:
         F.coalesce(F.sum(shape_area(F.col("geometry"))), F.lit(0.0)).alias("total_area_m2"),
     )
     old_total = F.max(F.when(F.col("layer") == "old", F.col("total_area_m2"))).over(Window.partitionBy())
-    return per.select("layer", "districts", "parts", "total_area_m2", (F.lit(100.0) * F.col("total_area_m2") / old_total).alias("area_share_pct"))
+    return per.select("layer", "districts", "parts", "total_area_m2", F.try_divide(F.lit(100.0) * F.col("total_area_m2"), old_total).alias("area_share_pct"))
 
 
 # ---- overlay between the maps ----------------------------------------------------------
@@ -88,7 +101,7 @@ def overlay_pairs(mp: MapPair, min_area: float = MIN_OVERLAP_M2) -> DataFrame:
 
 
 def _pct_of_old() -> F.Column:
-    return F.lit(100.0) * F.col("overlap_area_m2") / F.col("old_area_m2")
+    return F.try_divide(F.lit(100.0) * F.col("overlap_area_m2"), F.col("old_area_m2"))
 
 
 def overlap_matrix(mp: MapPair, min_pct: float = SLIVER_PCT) -> DataFrame:
@@ -139,7 +152,7 @@ def new_district_origins(overlap: DataFrame) -> DataFrame:
 
 def _new_shares(overlap: DataFrame) -> DataFrame:
     total = F.sum("overlap_area_m2").over(Window.partitionBy("new_feature_id"))
-    return overlap.withColumn("share", F.col("overlap_area_m2") / total)
+    return overlap.withColumn("share", F.try_divide(F.col("overlap_area_m2"), total))
 
 
 def mixed_origin_all(overlap: DataFrame) -> DataFrame:
@@ -165,7 +178,7 @@ def renamed_districts(overlap: DataFrame) -> DataFrame:
     main = ranked.filter(F.col("_rn") == 1)
     return main.select(
         "new_feature_id", "new_ed", F.col("old_ed").alias("main_source"),
-        decimal_round(F.lit(100.0) * F.col("overlap_area_m2") / F.col("_total"), 2, 5).alias("main_share_pct"),
+        decimal_round(F.try_divide(F.lit(100.0) * F.col("overlap_area_m2"), F.col("_total")), 2, 5).alias("main_share_pct"),
         (name_key("new_ed") == name_key("old_ed")).alias("same_name"),
     )
 
@@ -241,7 +254,7 @@ def party_votes_on_old_map(results: DataFrame, mp: MapPair, event_name: str = GE
     by_new = votes.join(new_keys, "_key").select("new_feature_id", "affiliation", "votes")
     ov = overlay_pairs(mp)
     moved = ov.join(by_new, "new_feature_id").withColumn(
-        "part", F.col("votes").cast("double") * F.col("overlap_area_m2") / F.col("new_area_m2")
+        "part", F.try_divide(F.col("votes").cast("double") * F.col("overlap_area_m2"), F.col("new_area_m2"))
     )
     return moved.groupBy("old_feature_id", "old_ed", "affiliation").agg(F.sum("part").alias("notional_votes"))
 
@@ -255,11 +268,11 @@ def by_election_swing(results: DataFrame, mp: MapPair) -> DataFrame:
         "event_name", "old_feature_id", "affiliation"
     ).agg(F.sum("votes_considered").alias("v"))
     by_total = F.sum("v").over(Window.partitionBy("event_name", "old_feature_id"))
-    by_share = by.select("event_name", "old_feature_id", "affiliation", (F.lit(100.0) * F.col("v") / by_total).alias("by_share_pct"))
+    by_share = by.select("event_name", "old_feature_id", "affiliation", F.try_divide(F.lit(100.0) * F.col("v"), by_total).alias("by_share_pct"))
     events = by.select("event_name", "old_feature_id").distinct()
     gen = party_votes_on_old_map(results, mp)
     gen_total = F.sum("notional_votes").over(Window.partitionBy("old_feature_id"))
-    gen_share = gen.select("old_feature_id", "affiliation", (F.lit(100.0) * F.col("notional_votes") / gen_total).alias("gen_share_pct"))
+    gen_share = gen.select("old_feature_id", "affiliation", F.try_divide(F.lit(100.0) * F.col("notional_votes"), gen_total).alias("gen_share_pct"))
     gen_rows = events.join(gen_share, "old_feature_id")
     both = by_share.select("event_name", "old_feature_id", "affiliation", "by_share_pct", F.lit(None).cast("double").alias("gen_share_pct")).unionByName(
         gen_rows.select("event_name", "old_feature_id", "affiliation", F.lit(None).cast("double").alias("by_share_pct"), "gen_share_pct")
@@ -374,6 +387,12 @@ def district_areas_job(spark: SparkSession, folder: str) -> DataFrame:
     return district_areas(_pair(spark, folder))
 
 
+def district_compactness_job(spark: SparkSession, folder: str) -> DataFrame:
+    return district_compactness(_pair(spark, folder)).select(
+        "layer", "feature_id", "ed_name", "area_m2", "perimeter_m", "compactness"
+    )
+
+
 def boundary_segments_job(spark: SparkSession, folder: str) -> DataFrame:
     return boundary_segments(_pair(spark, folder))
 
