@@ -16,9 +16,10 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from ballotmap.llm.tables import read
 
@@ -26,7 +27,8 @@ from ballotmap.llm.tables import read
 SHARPNESS = 1.0
 _SPACE = "▁"
 _UNIT = re.compile(r" *[^ \n]+| +|\n")
-_KEPT_PLACES = 2_500_000
+_KEPT_PLACES = 4_000_000
+BATCH_ROWS = 256
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -201,6 +203,17 @@ def _lattice(model_file: str) -> PieceLattice:
     return PieceLattice(model_file)
 
 
+def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in batches small enough that their pieces take little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
+def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
+
+
 def encode_sampled(docs: DataFrame, model_file: str, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """``docs`` with ``pieces``, a sampled segmentation of ``text`` as piece ids.
 
@@ -209,29 +222,29 @@ def encode_sampled(docs: DataFrame, model_file: str, key: str = "doc_id", seed:
     text starts with. Other columns pass through, a former ``pieces`` is replaced.
     """
 
-    @F.pandas_udf("array<int>")
-    def encode(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model_file)
-        for texts, keys in batches:
-            out: list[np.ndarray] = []
-            for at in range(0, len(texts), 256):
-                part = [t or "" for t in texts.iloc[at : at + 256]]
-                out += lattice.sample(part, keys.iloc[at : at + 256].to_numpy("i8").view("u8"))
-            yield pd.Series(out, dtype=object)
+        for part in _short(batches):
+            texts, keys = part.column("text").to_pylist(), part.column("_key").to_numpy().view("u8")
+            found = lattice.sample([t or "" for t in texts], keys)
+            ends = np.cumsum([0, *map(len, found)], dtype="i4")
+            yield _with(part, "pieces", pa.ListArray.from_arrays(ends, np.concatenate(found)))
 
-    return docs.withColumn("pieces", encode(F.col("text"), F.xxhash64(F.lit(seed), F.col(key))))
+    keyed = docs.drop("pieces").withColumn("_key", F.xxhash64(F.lit(seed), F.col(key)))
+    return keyed.mapInArrow(encode, StructType([*keyed.schema, StructField("pieces", ArrayType(IntegerType()))])).drop("_key")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text spelled by ``pieces``; null pieces spell an empty text."""
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = _lattice(model_file)
-        for pieces in batches:
-            yield pd.Series([lattice.decode([] if p is None else p.tolist()) for p in pieces], dtype=object)
+        for part in _short(batches):
+            texts = [lattice.decode(pieces or []) for pieces in part.column("pieces").to_pylist()]
+            yield _with(part, "decoded", pa.array(texts, pa.string()))
 
-    return encoded.withColumn("decoded", decode("pieces"))
+    rows = encoded.drop("decoded")
+    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", StringType())]))
 
 
 def piece_model(folder: str | None = None) -> str:
