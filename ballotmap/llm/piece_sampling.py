@@ -17,9 +17,10 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
 
 from ballotmap.llm.tables import read
 
@@ -28,7 +29,8 @@ SHARPNESS = 1.0
 _SPACE = "▁"
 _UNIT = re.compile(r" *[^ \n]+| +|\n")
 _KEPT_PLACES = 4_000_000
-BATCH_ROWS = 256
+#: Characters or pieces handled at once, but for a longer single row.
+BATCH_SIZE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -117,17 +119,20 @@ class PieceLattice:
 
     def add(self, units: list[str]) -> None:
         """Filter new words forward, those of similar length together, and append their steps to the table."""
-        alike: dict[int, list[tuple[str, bytes]]] = {}
-        for unit in units:
-            data = unit.encode("utf-8", "replace")
-            alike.setdefault(max(3, (len(data) - 1).bit_length()), []).append((unit, data))
-        for part in alike.values():
-            self._filter(part)
-
-    def _filter(self, words: list[tuple[str, bytes]]) -> None:
-        count, lengths = len(words), np.array([len(data) for _, data in words])
-        longest = int(lengths.max())
-        data = np.frombuffer(b"".join(data.ljust(longest, b"\0") for _, data in words), np.uint8).reshape(count, longest).T
+        encoded = [unit.encode("utf-8", "replace") for unit in units]
+        lengths, whole = np.fromiter(map(len, encoded), "i8", len(units)), np.frombuffer(b"".join(encoded), np.uint8)
+        starts, ends = np.cumsum(lengths) - lengths, np.zeros(len(units), "i8")
+        alike = np.maximum(3, np.ceil(np.log2(lengths)))
+        for size in np.unique(alike):
+            chosen = np.flatnonzero(alike == size)
+            at = np.arange(lengths[chosen].max())[:, None]
+            data = whole[np.minimum(starts[chosen] + at, len(whole) - 1)] * (at < lengths[chosen])
+            ends[chosen] = self._filter(data, lengths[chosen])
+        self.end_of.update(zip(units, ends.tolist()))
+
+    def _filter(self, data: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """The last place of each word in the table; ``data`` is bytes by words."""
+        longest, count = data.shape
         pieces = self._ending(data, lengths)
         width = pieces.shape[2] - 1
         end, word, column = np.nonzero(pieces >= 0)
@@ -144,9 +149,12 @@ class PieceLattice:
                 ways = share[first:last] + reached[back[first:last]]
                 reached[place[starts[low:high]]] = np.logaddexp.reduceat(ways, starts[low:high] - first)
                 share[first:last] = np.exp(ways - reached[place[first:last]])
-        share = np.cumsum(share)
         sizes = np.diff(np.append(starts, len(place)))
-        share -= np.repeat(np.append(0.0, share[starts[1:] - 1]), sizes)
+        later = starts[sizes > 1] + 1
+        left = sizes[sizes > 1] - 1
+        while len(later):
+            share[later] += share[later - 1]
+            later, left = later[left > 1] + 1, left[left > 1] - 1
         share[starts + sizes - 1] = 2.0
         begin, step = self.first.size, self.shares.size
         first = np.zeros(longest * count, "i4")
@@ -155,8 +163,7 @@ class PieceLattice:
         self.shares.append(share)
         self.pieces.append(piece)
         self.backs.append(np.where(back < 0, -1, back + begin))
-        ends = begin + (lengths - 1) * count + np.arange(count)
-        self.end_of.update(zip((unit for unit, _ in words), ends.tolist()))
+        return begin + (lengths - 1) * count + np.arange(count)
 
     def sample(self, texts: list[str], keys: np.ndarray) -> list[np.ndarray]:
         """Piece ids of each text, drawn by its key."""
@@ -166,7 +173,7 @@ class PieceLattice:
         counts = np.array([len(u) for u in units], "i8")
         units = [unit for words in units for unit in words]
         if new := set(units).difference(self.end_of):
-            self.add(sorted(new))
+            self.add(list(new))
         ends = list(map(self.end_of.__getitem__, units))
         at, owner = np.array(ends, "i8"), np.repeat(np.arange(len(texts)), counts)
         first = np.cumsum(counts) - counts
@@ -203,17 +210,41 @@ def _lattice(model_file: str) -> PieceLattice:
     return PieceLattice(model_file)
 
 
-def _short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _short(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
     """The rows in batches small enough that their pieces take little memory."""
+    measure = pc.binary_length if column == "text" else pc.list_value_length
     for batch in batches:
-        for at in range(0, batch.num_rows, BATCH_ROWS):
-            yield batch.slice(at, BATCH_ROWS)
+        sizes = pc.fill_null(measure(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype="i8") // BATCH_SIZE)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            if start < end:
+                yield batch.slice(start, end - start)
 
 
 def _with(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([*batch.columns, values], [*batch.schema.names, name])
 
 
+def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+    lattice = _lattice(model_file)
+    for part in _short(batches, "text"):
+        texts, keys = part.column("text").to_pylist(), part.column("_key").to_numpy().view("u8")
+        found = lattice.sample([t or "" for t in texts], keys)
+        ends = np.cumsum([0, *map(len, found)], dtype="i4")
+        yield _with(part, "pieces", pa.ListArray.from_arrays(ends, np.concatenate(found)))
+
+
+def _decode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
+    lattice = _lattice(model_file)
+    for part in _short(batches, "pieces"):
+        texts = [lattice.decode(pieces or []) for pieces in part.column("pieces").to_pylist()]
+        yield _with(part, "decoded", pa.array(texts, pa.string()))
+
+
+def _keyed(docs: DataFrame, key: str, seed: int) -> DataFrame:
+    return docs.withColumn("_key", F.xxhash64(F.lit(seed), F.col(key)))
+
+
 def encode_sampled(docs: DataFrame, model_file: str, key: str = "doc_id", seed: int = 0) -> DataFrame:
     """``docs`` with ``pieces``, a sampled segmentation of ``text`` as piece ids.
 
@@ -221,30 +252,32 @@ def encode_sampled(docs: DataFrame, model_file: str, key: str = "doc_id", seed:
     A null or empty text has only the piece of the leading space that every
     text starts with. Other columns pass through, a former ``pieces`` is replaced.
     """
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattice(model_file)
-        for part in _short(batches):
-            texts, keys = part.column("text").to_pylist(), part.column("_key").to_numpy().view("u8")
-            found = lattice.sample([t or "" for t in texts], keys)
-            ends = np.cumsum([0, *map(len, found)], dtype="i4")
-            yield _with(part, "pieces", pa.ListArray.from_arrays(ends, np.concatenate(found)))
-
-    keyed = docs.drop("pieces").withColumn("_key", F.xxhash64(F.lit(seed), F.col(key)))
-    return keyed.mapInArrow(encode, StructType([*keyed.schema, StructField("pieces", ArrayType(IntegerType()))])).drop("_key")
+    keyed = _keyed(docs.drop("pieces"), key, seed)
+    schema = StructType([*keyed.schema, StructField("pieces", ArrayType(IntegerType()))])
+    return keyed.mapInArrow(lambda batches: _encode(batches, model_file), schema).drop("_key")
 
 
 def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
     """``encoded`` with ``decoded``, the text spelled by ``pieces``; null pieces spell an empty text."""
+    rows = encoded.drop("decoded")
+    schema = StructType([*rows.schema, StructField("decoded", StringType())])
+    return rows.mapInArrow(lambda batches: _decode(batches, model_file), schema)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = _lattice(model_file)
-        for part in _short(batches):
-            texts = [lattice.decode(pieces or []) for pieces in part.column("pieces").to_pylist()]
-            yield _with(part, "decoded", pa.array(texts, pa.string()))
 
-    rows = encoded.drop("decoded")
-    return rows.mapInArrow(decode, StructType([*rows.schema, StructField("decoded", StringType())]))
+def encode_checked(docs: DataFrame, model_file: str, key: str = "doc_id", seed: int = 0) -> DataFrame:
+    """The ``key`` of each row, its ``pieces`` as ``encode_sampled`` gives them, and whether they decode to its text.
+
+    Both steps run in one Python worker, which keeps one lattice table and sends no text back.
+    """
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _decode(_encode(batches, model_file), model_file):
+            lossless = pc.equal(part.column("decoded"), pc.fill_null(part.column("text"), ""))
+            yield _with(part.select([key, "pieces"]), "lossless", lossless)
+
+    keyed = _keyed(docs.select(key, "text"), key, seed)
+    schema = StructType([docs.schema[key], StructField("pieces", ArrayType(IntegerType())), StructField("lossless", BooleanType())])
+    return keyed.mapInArrow(check, schema)
 
 
 def piece_model(folder: str | None = None) -> str:
@@ -254,8 +287,5 @@ def piece_model(folder: str | None = None) -> str:
 
 def sample_pieces_job(spark: SparkSession, folder: str) -> DataFrame:
     """A sampled segmentation of every document, checked by decoding it again."""
-    docs = read(spark, folder, "documents").select("doc_id", "text")
-    decoded = decode_pieces(encode_sampled(docs, piece_model()), piece_model())
-    return decoded.select(
-        "doc_id", "pieces", F.size("pieces").alias("n_pieces"), (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("lossless")
-    )
+    checked = encode_checked(read(spark, folder, "documents"), piece_model())
+    return checked.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "lossless")
