@@ -28,7 +28,7 @@ from ballotmap.llm.tables import read
 SHARPNESS = 1.0
 _SPACE = "▁"
 _UNIT = re.compile(r" *[^ \n]+| +|\n")
-_KEPT_PLACES = 4_000_000
+_KEPT_PLACES = 8_000_000
 #: Characters or pieces handled at once, but for a longer single row.
 BATCH_SIZE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -41,10 +41,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
 
 
 class _Column:
-    """A growing array."""
+    """A growing array; its zeros take no memory before they are written."""
 
     def __init__(self, kind: str):
-        self.data, self.size = np.zeros(1 << 16, kind), 0
+        self.data, self.size = np.zeros(1 << 24, kind), 0
 
     def append(self, values: np.ndarray) -> None:
         end = self.size + len(values)
@@ -79,10 +79,13 @@ class PieceLattice:
         self.known = {}
         for length, pairs in hashes.items():
             known, ids = np.array([h for h, _ in sorted(pairs)], "u8"), np.array([i for _, i in sorted(pairs)], "i4")
-            likely = np.zeros(1 << 16, bool)
-            likely[known >> np.uint64(48)] = True
+            likely = np.zeros(1 << 18, bool)
+            likely[known >> np.uint64(46)] = True
             self.known[length] = known, ids, likely
         self.weights[self.byte_id] = self.weights[-1]
+        self.spelling = np.frombuffer(b"".join(self.bytes_of), np.uint8)
+        self.piece_sizes = np.array([len(b) for b in self.bytes_of])
+        self.piece_starts = np.cumsum(self.piece_sizes) - self.piece_sizes
         self.clear()
 
     def clear(self) -> None:
@@ -101,10 +104,10 @@ class PieceLattice:
             power = power * _BASE % 2**64
             if length in self.known:
                 known, ids, likely = self.known[length]
-                end, word = np.nonzero(likely[window[length - 1 :] >> np.uint64(48)])
-                found = window[end + length - 1, word]
+                place = np.flatnonzero(likely[window[length - 1 :] >> np.uint64(46)]) + (length - 1) * data.shape[1]
+                found = window.ravel()[place]
                 at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-                pieces[end + length - 1, word, width - length] = np.where(known[at] == found, ids[at], -1)
+                pieces.ravel()[place * (width + 1) + width - length] = np.where(known[at] == found, ids[at], -1)
         lead = np.select([data < 0x80, data < 0xC0, data < 0xE0, data < 0xF0], [1, 0, 2, 3], 4)
         for length in range(1, 5):
             at, word = np.nonzero(lead == length)
@@ -135,12 +138,12 @@ class PieceLattice:
         longest, count = data.shape
         pieces = self._ending(data, lengths)
         width = pieces.shape[2] - 1
-        end, word, column = np.nonzero(pieces >= 0)
-        piece = pieces[end, word, column]
-        place = end * count + word
+        step = np.flatnonzero(pieces >= 0)
+        piece = pieces.ravel()[step]
+        place, column = np.divmod(step, width + 1)
         back = place - (width - column) * count
         starts = np.flatnonzero(np.append(True, place[1:] != place[:-1]))
-        levels = np.searchsorted(end[starts], np.arange(longest + 1))
+        levels = np.searchsorted(place[starts], np.arange(longest + 1) * count)
         reached, share = np.full((longest + 1) * count, -np.inf), self.weights[piece]
         reached[-count:] = 0.0
         for low, high in zip(levels, levels[1:]):
@@ -199,9 +202,14 @@ class PieceLattice:
             ids[last[active] - 1 - n] = piece
         return np.split(ids, last[np.cumsum(counts) - 1][:-1]) if len(texts) else []
 
-    def decode(self, ids: list[int]) -> str:
-        """The text whose pieces these are."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode("utf-8", "replace")
+    def decode(self, ids: np.ndarray, counts: np.ndarray) -> list[str]:
+        """The texts whose pieces these are; ``counts`` has the number of pieces of each text."""
+        sizes = self.piece_sizes[ids]
+        ends = np.cumsum(sizes)
+        source = np.repeat(self.piece_starts[ids] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        spelled = self.spelling[source].tobytes()
+        bounds = np.append(0, ends)[np.append(0, np.cumsum(counts))].tolist()
+        return [spelled[start + 1 : end].decode("utf-8", "replace") for start, end in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -237,7 +245,9 @@ def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.R
 def _decode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     lattice = _lattice(model_file)
     for part in _short(batches, "pieces"):
-        texts = [lattice.decode(pieces or []) for pieces in part.column("pieces").to_pylist()]
+        pieces = part.column("pieces")
+        counts = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False)
+        texts = lattice.decode(pieces.flatten().to_numpy(zero_copy_only=False), counts)
         yield _with(part, "decoded", pa.array(texts, pa.string()))
 
 
