@@ -190,8 +190,9 @@ def read_bundles(index: DataFrame) -> DataFrame:
                     names = [c.split()[0] for c in RECORD_SCHEMA.split(", ")]
                     yield pd.DataFrame(found, columns=names).astype({"page_id": "Int64", "refers_to": "Int64"})
 
+    # paths are tiny rows, which would all go to one task if their number of partitions were left open
     bundles = index.select("bundle").distinct()
-    return bundles.mapInPandas(records, RECORD_SCHEMA)
+    return bundles.repartition(max(1, bundles.count())).mapInPandas(records, RECORD_SCHEMA)
 
 
 def read_page(bundle: str, frame: int, offset: int) -> bytes:
