@@ -67,6 +67,16 @@ class Albers:
         )
 
 
+def project_shape(geometry: Column, projection: Albers) -> Column:
+    """A multipolygon in degrees with every vertex projected; edges stay straight."""
+
+    def vertex(v: Column) -> Column:
+        p = projection.project(v["x"], v["y"])
+        return F.struct(p["easting"].alias("x"), p["northing"].alias("y"))
+
+    return F.transform(geometry, lambda part: F.transform(part, lambda ring: F.transform(ring, vertex)))
+
+
 # The province's equal-area system: GRS80 ellipsoid, standard parallels 50 and 58.5 N,
 # origin 45 N 126 W, false easting 1,000,000 m, false northing 0.
 PROVINCE_ALBERS = Albers.from_flattening(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotmap.operators.geometry import ring_signed_area
-from ballotmap.operators.projection import PROVINCE_ALBERS, Albers
+from ballotmap.operators.geometry import ring_signed_area, shape_area
+from ballotmap.operators.projection import PROVINCE_ALBERS, Albers, project_shape
 from ballotmap.plans.common import raw_tables
 from ballotmap.sources.geojson import GEOMETRY_TYPE, parse_geometry, parse_layer
 from ballotmap.sources.store import replace_table, write_results_layout
@@ -160,6 +160,30 @@ def reproject(df: DataFrame, lon: str = "lon", lat: str = "lat", projection: Alb
     return df.withColumn("easting", p["easting"]).withColumn("northing", p["northing"])
 
 
+def load_published_boundaries(features: DataFrame, projection: Albers = PROVINCE_ALBERS) -> DataFrame:
+    """Store published longitude/latitude boundaries as an equal-area layer and return it.
+
+    ``features`` has record_id and feature_json, one GeoJSON Feature per row.
+    Feature ids are kept as text. Features without a usable shape are stored in
+    ``published_quarantine`` with the reason. Every text is parsed once, into a
+    staging table that both outputs are taken from.
+    """
+    members = "type string, id string, properties map<string,string>, geometry string, _broken string"
+    feature = F.from_json("feature_json", members, {"columnNameOfCorruptRecord": "_broken"})
+    read = features.select("record_id", feature.alias("_f")).select(
+        "record_id", F.col("_f.id").alias("published_id"), F.col("_f.properties")["ED_NAME"].alias("ed_name"),
+        F.col("_f.geometry").alias("_geometry"), (F.col("_f").isNull() | F.col("_f._broken").isNotNull()).alias("_broken"),
+    )
+    reason = F.when(F.col("_broken"), "unparseable").when(F.col("_geometry").isNull(), "no_geometry").otherwise(F.col("problem"))
+    checked = parse_layer(read, "_geometry").select(
+        "record_id", "published_id", "ed_name", project_shape(F.col("geometry"), projection).alias("geometry"), reason.alias("reason")
+    )
+    checked = replace_table(checked, "published_features")
+    replace_table(checked.filter(F.col("reason").isNotNull()).drop("geometry"), "published_quarantine")
+    usable = checked.filter(F.col("reason").isNull()).drop("reason")
+    return replace_table(usable.withColumn("area_m2", shape_area(F.col("geometry"))), "published_boundaries")
+
+
 # ---- jobs over a folder of raw tables -------------------------------------------------
 
 def load_district_layers_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,3 +210,7 @@ def write_results_by_year_job(spark: SparkSession, folder: str) -> DataFrame:
 def geometry_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
     return geometry_quality_report(raw.layer_raw("old"), raw.layer_raw("new"))
+
+
+def load_published_boundaries_job(spark: SparkSession, folder: str) -> DataFrame:
+    return load_published_boundaries(raw_tables(spark, folder).read("published_districts"))

@@ -48,11 +48,11 @@ def _collection_features(spark: SparkSession, paths: list[str]) -> DataFrame:
 def _line_features(spark: SparkSession, paths: list[str]) -> DataFrame:
     """One row per line of newline-delimited GeoJSON (one Feature per line); files split freely.
 
-    The Feature's ``id`` member is the feature id; features without a
-    numeric id get a unique generated one.
+    The Feature's ``id`` member is the feature id. Features whose id is missing
+    or not a whole number get a unique negative one, apart from published ids.
     """
     raw = spark.read.schema(_FEATURE.replace(":", " ")).json(paths)
-    fid = F.coalesce(F.col("id").cast("long"), F.monotonically_increasing_id() + F.lit(1))
+    fid = F.coalesce(F.col("id").try_cast("long"), -F.monotonically_increasing_id() - F.lit(1))
     return raw.select(fid.alias("feature_id"), F.struct("type", "id", "properties", "geometry").alias("f"))
 
 
