@@ -36,16 +36,21 @@ def parsed_layer_rows(raw: DataFrame, layer: str) -> DataFrame:
     )
 
 
+def store_layer(raw: DataFrame, name: str) -> DataFrame:
+    """Store the usable features of one layer as ``districts_<name>_parsed``."""
+    usable = parsed_layer_rows(raw, name).filter(F.col("problem").isNull())
+    return replace_table(usable.select(*LAYER_COLUMNS), f"districts_{name}_parsed")
+
+
 def load_district_layers(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame:
     """Store parsed old and new layers and a quarantine of unusable features; return both layers."""
     out = []
     quarantine = None
     for name, raw in (("old", old_raw), ("new", new_raw)):
         rows = parsed_layer_rows(raw, name)
-        good = replace_table(rows.filter(F.col("problem").isNull()).select(*LAYER_COLUMNS), f"districts_{name}_parsed")
         bad = rows.filter(F.col("problem").isNotNull()).select("layer", "feature_id", "ed_name", F.col("problem").alias("reason"))
         quarantine = bad if quarantine is None else quarantine.unionByName(bad)
-        out.append(good)
+        out.append(store_layer(raw, name))
     replace_table(quarantine, "districts_quarantine")
     return out[0].unionByName(out[1])
 

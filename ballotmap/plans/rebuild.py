@@ -13,7 +13,7 @@ from ballotmap.operators.contains import build_index
 from ballotmap.operators.geometry import layer_pair
 from ballotmap.plans import assignment, loading, redistribution, results
 from ballotmap.plans.common import raw_tables
-from ballotmap.sources.store import replace_table, replace_view
+from ballotmap.sources.store import replace_table
 
 
 def rebuild_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,6 +53,6 @@ def rebuild_all_analyses(spark: SparkSession, folder: str) -> DataFrame:
     keep("closest_races", results.closest_races(totals))
     keep("party_seats", results.party_seats(totals))
     keep("voting_channel_mix", results.voting_channel_mix(counted))
-    margins = replace_view(results.district_margins(totals, new), "district_margins")
+    margins = results.publish_district_margins(spark)
     done.append((len(done) + 1, "view_district_margins", margins.count()))
     return spark.createDataFrame(done, "step int, output string, rows long")

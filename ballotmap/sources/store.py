@@ -29,10 +29,13 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     return out
 
 
-def replace_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish ``df`` as a temporary view that is evaluated on every read."""
-    df.createOrReplaceTempView(name)
-    return df.sparkSession.table(name)
+def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:
+    """Publish an SQL query as a temporary view.
+
+    Spark keeps the query's text, so each read also sees tables replaced since.
+    """
+    spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {name} AS {query}")
+    return spark.table(name)
 
 
 def write_results_layout(
