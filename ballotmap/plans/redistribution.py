@@ -285,14 +285,20 @@ def by_election_swing(results: DataFrame, mp: MapPair) -> DataFrame:
 
 
 def feature_winners(totals: DataFrame, layer: DataFrame) -> DataFrame:
-    """(feature_id, winner) where the feature's place-1 rows all carry one non-null party."""
-    firsts = totals.filter(F.col("place_in_district") == 1).select(name_key("ed_name").alias("_key"), "affiliation")
-    feats = layer.select("feature_id", "ed_name", name_key("ed_name").alias("_key"))
-    g = feats.join(firsts, "_key").groupBy("feature_id", "ed_name").agg(
-        F.countDistinct("affiliation").alias("_n"), F.count(F.lit(1)).alias("_rows"),
-        F.count("affiliation").alias("_nonnull"), F.first("affiliation", ignorenulls=True).alias("winner"),
-    )
-    return g.filter((F.col("_n") == 1) & (F.col("_nonnull") == F.col("_rows"))).select("feature_id", "ed_name", "winner")
+    """(feature_id, ed_name, winner): the party of each feature's highest total, over all spellings of its name.
+
+    Features whose highest total has no party, or is shared by different
+    parties, are left out.
+    """
+    merged = totals.groupBy(name_key("ed_name").alias("_key"), "candidate", "affiliation").agg(
+        F.coalesce(F.sum("votes"), F.lit(0)).alias("votes")
+    )
+    firsts = merged.withColumn("_top", F.max("votes").over(Window.partitionBy("_key"))).filter(F.col("votes") == F.col("_top"))
+    won = firsts.groupBy("_key").agg(
+        F.min("affiliation").alias("winner"),
+        ((F.countDistinct("affiliation") == 1) & (F.count("affiliation") == F.count(F.lit(1)))).alias("_clear"),
+    )
+    return layer.withColumn("_key", name_key("ed_name")).join(won.filter("_clear"), "_key").select("feature_id", "ed_name", "winner")
 
 
 def party_contiguous_blocs(totals: DataFrame, new: DataFrame, grid: Grid) -> DataFrame:
