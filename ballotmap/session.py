@@ -13,6 +13,8 @@ import tempfile
 from pyspark.sql import SparkSession
 
 TABLE_DIR_CONF = "ballotmap.table.dir"
+# keeps stream state on disk instead of in executor memory
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
@@ -26,6 +28,7 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf:
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
     )
     for key, value in conf.items():
         builder = builder.config(key, value)
