@@ -119,7 +119,8 @@ def geometry_quality_report(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame
     out = None
     for name, raw in (("old", old_raw), ("new", new_raw)):
         g = raw.select("feature_id", parse_geometry(F.col("geometry_json")).alias("g"))
-        unparsed = g.filter(~F.col("g.parsed") | F.col("g.coords").isNull()).select(
+        area_type = F.coalesce(F.col("g.kind").isin("Polygon", "MultiPolygon"), F.lit(True))
+        unparsed = g.filter(F.col("g.coords").isNull() & area_type).select(
             F.lit(name).alias("layer"), "feature_id", F.lit("unparseable").alias("issue"), F.lit(1).cast("long").alias("count")
         )
         pts = g.filter(F.col("g.coords").isNotNull()).select(
@@ -132,18 +133,20 @@ def geometry_quality_report(old_raw: DataFrame, new_raw: DataFrame) -> DataFrame
         parts = pts.select("feature_id", F.posexplode("geometry").alias("part", "rings"))
         rings = parts.select("feature_id", F.posexplode("rings").alias("ring", "v"))
         n = F.size("v")
+        first, last = F.element_at("v", 1), F.element_at("v", -1)
+        # the vertex that closes a ring repeats the first one and is no defect
+        vertices = F.when(first == last, n - 1).otherwise(n)
         signed = F.when(n >= 3, ring_signed_area(F.col("v")))
         repeats = F.aggregate(
-            F.zip_with(F.slice("v", 1, n - 1), F.slice("v", 2, n - 1), lambda a, b: ((a["x"] == b["x"]) & (a["y"] == b["y"])).cast("long")),
+            F.zip_with(F.slice("v", 1, vertices - 1), F.slice("v", 2, vertices - 1), lambda a, b: ((a["x"] == b["x"]) & (a["y"] == b["y"])).cast("long")),
             F.lit(0).cast("long"),
             lambda acc, x: acc + x,
         )
-        first, last = F.element_at("v", 1), F.element_at("v", -1)
         flags = rings.select(
             "feature_id",
             F.when((F.col("ring") == 0) & (signed < 0), 1).alias("clockwise_shell"),
             F.when((F.col("ring") > 0) & (signed > 0), 1).alias("counterclockwise_hole"),
-            F.when(n >= 2, repeats).alias("repeated_vertex"),
+            F.when(vertices >= 2, repeats).alias("repeated_vertex"),
             F.when((n > 0) & ((first["x"] != last["x"]) | (first["y"] != last["y"])), 1).alias("unclosed_ring"),
         )
         issues = flags.select(
