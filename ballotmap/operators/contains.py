@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 
 from ballotmap.operators.geometry import segments
 from ballotmap.operators.grid import Grid
-
-MAX_BROADCAST_ROWS = 2_000_000
+from ballotmap.sources.store import staged
 
 
 def x_at(y: Column) -> Column:
@@ -41,18 +40,13 @@ class PolygonIndex:
 
     ``cells`` holds (layer, feature_id, i, j, x1, y1, x2, y2, parity): one row
     per segment and touched cell (parity 0), and one row per cell whose
-    right-bottom corner is inside the feature (parity 1, no segment).
-    ``reach`` is the larger of the index's column and row spans, in cells.
+    right-bottom corner is inside the feature (parity 1, no segment). The table
+    is stored, so Spark knows its size when it picks a join, and reads only the
+    layers and columns a job needs.
     """
 
     grid: Grid
     cells: DataFrame
-    rows: int
-    reach: int = 0
-
-    def for_join(self) -> DataFrame:
-        """The cell table, broadcast only when its checked row count is small."""
-        return F.broadcast(self.cells) if self.rows <= MAX_BROADCAST_ROWS else self.cells
 
 
 def build_index(layers: DataFrame, grid: Grid | None = None) -> PolygonIndex:
@@ -88,12 +82,7 @@ def build_index(layers: DataFrame, grid: Grid | None = None) -> PolygonIndex:
             F.lit(1).alias("parity"),
         )
     )
-    cells = seg_cells.unionByName(inside_cells).checkpoint(eager=True)
-    # one small aggregate gives both the checked size and the span the distance search may cover
-    stats = cells.agg(
-        F.count(F.lit(1)).alias("n"), (F.max("i") - F.min("i")).alias("di"), (F.max("j") - F.min("j")).alias("dj")
-    ).first()
-    return PolygonIndex(grid, cells, int(stats["n"]), int(max(stats["di"] or 0, stats["dj"] or 0)))
+    return PolygonIndex(grid, staged(seg_cells.unionByName(inside_cells), "polygon-cells"))
 
 
 def locate(index: PolygonIndex, points: DataFrame, keys: list[str], x: str = "x", y: str = "y") -> DataFrame:
@@ -109,7 +98,7 @@ def locate(index: PolygonIndex, points: DataFrame, keys: list[str], x: str = "x"
         .withColumn("i", g.col(F.col("px")))
         .withColumn("j", g.row(F.col("py")))
     )
-    joined = pts.join(index.for_join(), ["i", "j"])
+    joined = pts.join(index.cells, ["i", "j"])
     px, py = F.col("px"), F.col("py")
     yb = g.yline(F.col("j"))
     xr = g.xline(F.col("i") + 1)

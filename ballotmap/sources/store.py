@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ballotmap.session import table_root
+from ballotmap.session import checkpoint_root, table_root
 
 
 def table_path(spark: SparkSession, name: str) -> str:
@@ -29,6 +31,13 @@ def replace_table(df: DataFrame, name: str, partition_by: list[str] | None = Non
     return out
 
 
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the checkpoint folder and read it back, for use within one session."""
+    path = f"{checkpoint_root(df.sparkSession)}/staged/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def replace_view(spark: SparkSession, name: str, query: str) -> DataFrame:
     """Publish an SQL query as a temporary view.
 
