@@ -3,8 +3,10 @@
 A rule names a host and the beginning of a path. Addresses that a rule settles
 are also the labelled examples from which gradient-boosted trees learn to judge
 the rest, by lexical features: length, depth, share of digits, entropy,
-parameters and what is known of the host's suffix. Features are Spark SQL
-functions and the trees are fitted and applied by Spark's own library.
+parameters and what is known of the host's suffix, its domain and the path's
+first folder. A rule bound to a path tells of that path only, never of the
+whole suffix. Features are Spark SQL functions and the trees are fitted and
+applied by Spark's own library.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ RULES = {
 #: Most labelled addresses that the trees are fitted on.
 TRAINING_URLS = 5000
 TREES, DEPTH = 10, 4
+#: Parts into which hosts are dealt; a labelled address learns only from the other parts.
+FOLDS = 5
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -66,11 +70,29 @@ def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Colum
     }
 
 
+def with_blocked_share(rows: DataFrame, key: str, telling: Column) -> DataFrame:
+    """``rows`` with ``{key}_blocked``, the share of blocked addresses among the ``telling`` labelled ones of equal ``key``.
+
+    For a labelled address, those of its own fold don't count. Without any the share is a half.
+    """
+    parts = range(FOLDS)
+    of_part = lambda n: F.when(F.col("_fold") == n, F.col("_label"))
+    summary = rows.filter(telling & F.col("_label").isNotNull()).groupBy(key).agg(
+        *[F.count(of_part(n)).alias(f"_told_{n}") for n in parts], *[F.sum(of_part(n)).alias(f"_blocks_{n}") for n in parts]
+    )
+    counts = lambda n: F.col("_label").isNull() | (F.col("_fold") != n)
+    total = lambda name: sum((F.when(counts(n), F.coalesce(f"{name}_{n}", F.lit(0))).otherwise(0) for n in parts), F.lit(0.0))
+    share = (total("_blocks") + 1) / (total("_told") + 2)
+    return join_summary(rows, summary, [key]).select(*rows.columns, share.alias(f"{key}_blocked"))
+
+
 def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``pages`` with host, path, the fitting ``rule`` (or null) and the ``verdict``, allow or block.
 
     ``pages`` needs url; former columns of those names are replaced. Where no
-    rule fits, the trees decide. If no address is labelled the rest is allowed,
+    rule fits, the trees decide. They learn from suffixes that have both allowed
+    and blocked addresses, if there are any: where all labels of a suffix agree,
+    they can't show what sets its addresses apart. If no address is labelled the rest is allowed,
     and if all labels agree the rest gets the same verdict. Null and odd
     addresses are judged like any other, by their empty host and path.
     """
@@ -80,6 +102,10 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
         pages.select(F.struct(*own).alias("_page"), url.alias("_url"))
         .withColumns({"host": url_part(F.col("_url"), "host"), "path": url_part(F.col("_url"), "path")})
         .withColumns({"rule": fitting_rule(F.col("host"), F.col("path"), rules), "_suffix": F.substring_index("host", ".", -1)})
+        .withColumns({
+            "_domain": F.substring_index("host", ".", -2), "_folder": F.regexp_extract("path", "^/[^/]*/", 0),
+            "_fold": F.pmod(F.xxhash64("host"), F.lit(FOLDS)),
+        })
     )
     blocked = F.lit(False)
     for rule, verdict in rules.items():
@@ -87,15 +113,22 @@ def judge_urls(pages: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     judged = judged.withColumn("_label", F.when(F.col("rule").isNotNull(), blocked.cast("double")))
     suffixes = judged.groupBy("_suffix").agg(
         F.log1p(F.count(F.lit(1))).alias("_suffix_rows"),
-        ((F.coalesce(F.sum("_label"), F.lit(0.0)) + 1) / (F.count("_label") + 2)).alias("_suffix_blocked"),
+        F.coalesce(F.min("_label") < F.max("_label"), F.lit(False)).alias("_mixed"),
     )
+    whole_host = F.col("rule").isin([r for r in rules if not r.partition("/")[2]])
+    known = join_summary(judged, suffixes, ["_suffix"])
+    for key, telling in {"_suffix": whole_host, "_domain": whole_host, "_folder": F.lit(True)}.items():
+        known = with_blocked_share(known, key, telling)
     features = lexical_features(F.col("_url"), F.col("host"), F.col("path"))
-    featured = join_summary(judged, suffixes, ["_suffix"]).withColumns({f"_{k}": v for k, v in features.items()})
-    names = [*(f"_{k}" for k in features), "_suffix_rows", "_suffix_blocked"]
+    featured = known.withColumns({f"_{k}": v for k, v in features.items()})
+    names = [*(f"_{k}" for k in features), "_suffix_rows", "_suffix_blocked", "_domain_blocked", "_folder_blocked"]
     vectors = VectorAssembler(inputCols=names, outputCol="_features").transform(featured)
-    labelled = vectors.filter(F.col("_label").isNotNull()).select("_url", "_features", "_label")
-    sample = stored(labelled.orderBy(F.xxhash64("_url"), "_url").limit(TRAINING_URLS), "labelled-urls")
-    kinds = [r[0] for r in sample.select("_label").distinct().collect()]
+    labelled = vectors.filter(F.col("_label").isNotNull()).select("_url", "_features", "_label", "_mixed")
+    for usable in (labelled.filter("_mixed"), labelled):
+        sample = stored(usable.orderBy(F.xxhash64("_url"), "_url").limit(TRAINING_URLS), "labelled-urls")
+        kinds = [r[0] for r in sample.select("_label").distinct().collect()]
+        if len(kinds) == 2:
+            break
     if len(kinds) == 2:
         trees = GBTClassifier(featuresCol="_features", labelCol="_label", maxIter=TREES, maxDepth=DEPTH, seed=7)
         vectors = trees.fit(sample).transform(vectors)
