@@ -3,8 +3,9 @@
 Filter directions are all combinations of two short random codes, one for each
 half of a rotated vector. A vector is listed under every direction it points
 to closely enough, which the code finds from its halves without trying all
-combinations. Near-equal vectors share a direction almost surely, so only
-vectors listed together are compared, by exact cosine in double precision.
+combinations. How many directions that takes is fitted to the size of the code,
+so that vectors just near enough share one with the target recall. Only vectors
+listed together are compared, by exact cosine in double precision.
 """
 
 from __future__ import annotations
@@ -23,12 +24,19 @@ from ballotmap.llm.tables import read, stored
 from ballotmap.operators.graph import component_roots
 
 LEAST_COSINE = 0.98
-#: Expected number of directions a vector is listed under, and the fewest.
-EXPECTED_CAPS, FEWEST_CAPS = 16, 6
+#: Share of pairs at ``LEAST_COSINE`` that must share a direction, and the made-up pairs it is fitted on.
+TARGET_RECALL, FITTED_PAIRS = 0.999, 8000
+#: Least expected number of directions a vector is listed under, and the bounds of the fewest.
+EXPECTED_CAPS, FEWEST_CAPS, MOST_CAPS = 16, 6, 64
 #: Vectors of one label that a direction should list on average.
 CAP_ROWS = 48
 
 
+def code_words(largest: int) -> int:
+    """Code words for each half when the largest label has so many vectors."""
+    return int(np.ceil(np.sqrt(max(256, largest * EXPECTED_CAPS / CAP_ROWS))))
+
+
 @lru_cache(maxsize=8)
 def _code(dimensions: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A random rotation and the unit code words for both halves."""
@@ -38,22 +46,60 @@ def _code(dimensions: int, words: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return rotation, *(h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-12) for h in halves)
 
 
-def caps_of(vectors: np.ndarray, words: int) -> list[np.ndarray]:
-    """The directions close to each unit vector, as sorted numbers below ``words`` squared."""
+def pairs_at(cosine: float, pairs: int, dimensions: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Random pairs of unit vectors with this cosine (equal ones in one dimension)."""
+    first, apart = np.random.default_rng(seed).normal(size=(2, pairs, dimensions))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    apart -= (apart * first).sum(1, keepdims=True) * first
+    apart /= np.maximum(np.linalg.norm(apart, axis=1, keepdims=True), 1e-12)
+    second = cosine * first + np.sqrt(1 - cosine**2) * apart
+    return first, second / np.linalg.norm(second, axis=1, keepdims=True)
+
+
+def recall(first: np.ndarray, second: np.ndarray, words: int, fewest: int) -> float:
+    """The share of pairs that are listed under a common direction."""
+    found = 0
+    for at in range(0, len(first), 500):
+        both = zip(caps_of(first[at : at + 500], words, fewest), caps_of(second[at : at + 500], words, fewest))
+        found += sum(not set(a.tolist()).isdisjoint(b.tolist()) for a, b in both)
+    return found / len(first)
+
+
+@lru_cache(maxsize=256)
+def fewest_caps(dimensions: int, words: int) -> int:
+    """The fewest directions to list each vector under for the target recall.
+
+    0 if even ``MOST_CAPS`` don't reach it, as in very few dimensions.
+    """
+    pairs, fewest = pairs_at(LEAST_COSINE, FITTED_PAIRS, dimensions, 11), FEWEST_CAPS
+    while fewest <= MOST_CAPS:
+        if recall(*pairs, words, fewest) >= TARGET_RECALL:
+            return fewest
+        fewest += fewest // 2
+    return 0
+
+
+def caps_of(vectors: np.ndarray, words: int, fewest: int) -> list[np.ndarray]:
+    """The directions close to each unit vector, ``fewest`` at least, as sorted numbers below ``words`` squared.
+
+    With ``fewest`` 0 all vectors are listed under one direction.
+    """
+    if not fewest:
+        return [np.zeros(1, "i8")] * len(vectors)
     dimensions = vectors.shape[1]
     rotation, first, second = _code(dimensions, words)
     turned = vectors @ rotation
     a, b = turned[:, : dimensions // 2] @ first.T, turned[:, dimensions // 2 :] @ second.T
-    share = min(0.5, EXPECTED_CAPS / words**2)
+    share = min(0.5, max(EXPECTED_CAPS, fewest) / words**2)
     least = NormalDist().inv_cdf(1 - share) * np.sqrt(2 / dimensions)
     found = []
     for x, y in zip(a, b):
         rows = np.flatnonzero(x >= least - y.max())
         near_x, near_y = np.nonzero(x[rows, None] + y >= least)
         caps = rows[near_x] * words + near_y
-        if len(caps) < FEWEST_CAPS:
-            top_x, top_y = np.argsort(-x)[:FEWEST_CAPS], np.argsort(-y)[:FEWEST_CAPS]
-            best = np.argsort(-(x[top_x, None] + y[top_y]), axis=None, kind="stable")[:FEWEST_CAPS]
+        if len(caps) < fewest:
+            top_x, top_y = np.argsort(-x)[:fewest], np.argsort(-y)[:fewest]
+            best = np.argsort(-(x[top_x, None] + y[top_y]), axis=None, kind="stable")[:fewest]
             caps = top_x[best // len(top_y)] * words + top_y[best % len(top_y)]
         found.append(np.sort(caps))
     return found
@@ -109,12 +155,14 @@ def group_embeddings(vectors: DataFrame) -> DataFrame:
         F.min("row").alias("node"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("least_id")
     )
     largest = rows.filter("usable").groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    words = int(np.ceil(np.sqrt(max(256, largest * EXPECTED_CAPS / CAP_ROWS))))
+    words = code_words(largest)
+    lengths = rows.filter("usable").select(F.size("embedding")).distinct().collect()
+    fewest = {n: fewest_caps(n, words) for n, in lengths}
 
     def list_caps(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for _, part in frame.groupby(frame["embedding"].str.len()):
-                yield part.assign(caps=caps_of(_unit(part["embedding"]), words))
+            for length, part in frame.groupby(frame["embedding"].str.len()):
+                yield part.assign(caps=caps_of(_unit(part["embedding"]), words, fewest[length]))
 
     nodes = stored(rows.join(twins.select(F.col("node").alias("row"), "node", "copies"), "row").select(
         "node", "copies", "label", F.size("embedding").alias("dimensions"), "embedding"
