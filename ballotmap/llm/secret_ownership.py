@@ -2,9 +2,9 @@
 
 Three fixed patterns give the base spans. Every other long mixed token is a
 candidate, and so is the value of every base span. The hashes of all candidate
-values are counted over the whole corpus by distinct sources (their owners)
-and by distinct documents (their repositories): a value that many owners hold
-is a copied example, while one that stays with a single owner looks live. Live
+values are counted over the whole corpus by distinct texts (their repositories)
+and the sources these come from (their owners): a value that many owners hold is
+a copied example, while others look live, however often a text is repeated. Live
 candidates are added to the base spans, which always stay. Everything runs as
 Spark SQL functions.
 """
@@ -23,8 +23,8 @@ ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
 TOKEN = "[A-Za-z0-9+/_=-]{20,}"
 LEAST_VALUE = 6
-#: A value held by at most this many owners and documents looks live.
-LIVE_OWNERS, LIVE_REPOSITORIES = 1, 5
+#: A value held by this many owners is a copied example; in a corpus of few owners, one that most of them hold.
+MANY_OWNERS = 5
 _SPAN = "array<struct<start:int,kind:int,end:int,value:bigint>>"
 
 
@@ -80,7 +80,7 @@ def scan_secrets(docs: DataFrame, keys: list[str]) -> DataFrame:
     exclusive; ``found`` adds live candidates to the base. ``n_live`` counts
     found spans whose value looks live, ``n_copied`` base spans whose value
     does not. A null text is empty; a null source is an owner of its own.
-    Repeated rows count as repositories of their own and each keep a row.
+    Equal texts are one repository with one owner, and each keep a row.
     """
     text = F.coalesce("text", F.lit(""))
     base, tokens = find_spans(text)
@@ -91,12 +91,13 @@ def scan_secrets(docs: DataFrame, keys: list[str]) -> DataFrame:
     )
     further = F.when(F.size("_tokens") > 0, F.filter("_tokens", lambda t: apart(t) & mixed(t))).otherwise(F.col("_tokens"))
     rows = stored(
-        scanned.select(*keys, "_owner", "base", further.alias("further"), F.monotonically_increasing_id().alias("_row")), "spans"
+        scanned.select(*keys, "_owner", "base", further.alias("further"), F.xxhash64("_text").alias("_repository"), F.monotonically_increasing_id().alias("_row")), "spans"
     )
-    seen = rows.select("_row", "_owner", F.explode(F.concat("base", "further")).alias("span"))
-    by_owner = seen.groupBy("span.value", "_owner").agg(F.countDistinct("_row").alias("repositories"))
-    held = by_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
-    live = (F.col("owners") <= LIVE_OWNERS) & (F.col("repositories") <= LIVE_REPOSITORIES)
+    seen = rows.select("_row", "_owner", "_repository", F.explode(F.concat("base", "further")).alias("span"))
+    repositories = seen.groupBy("span.value", "_repository").agg(F.min("_owner").alias("_owner"))
+    held = repositories.select("value", "_owner").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("owners"))
+    many = max(2, min(MANY_OWNERS, rows.select("_owner").distinct().count() // 2 + 1))
+    live = F.col("owners") < many
     owned = (
         seen.withColumn("value", F.col("span.value")).join(held, "value").groupBy("_row").agg(
             F.collect_list(F.when(live & (F.col("span.kind") == KINDS.index("live")), F.col("span"))).alias("added"),
