@@ -77,7 +77,8 @@ def scan_secrets(docs: DataFrame, keys: list[str]) -> DataFrame:
 
     ``docs`` needs text and source besides ``keys``. ``base`` and ``found`` are
     arrays of (start, kind, end, value hash) in order, in code points, the end
-    exclusive; ``found`` adds live candidates to the base. ``n_live`` counts
+    exclusive; ``found`` adds live candidates to the base, and ``live`` has those
+    of found whose value looks live. ``n_live`` counts
     found spans whose value looks live, ``n_copied`` base spans whose value
     does not. A null text is empty; a null source is an owner of its own.
     Equal texts are one repository with one owner, and each keep a row.
@@ -101,13 +102,14 @@ def scan_secrets(docs: DataFrame, keys: list[str]) -> DataFrame:
     owned = (
         seen.withColumn("value", F.col("span.value")).join(held, "value").groupBy("_row").agg(
             F.collect_list(F.when(live & (F.col("span.kind") == KINDS.index("live")), F.col("span"))).alias("added"),
+            F.collect_list(F.when(live, F.col("span"))).alias("live"),
             F.count_if(live).alias("n_live"),
             F.count_if(~live & (F.col("span.kind") < KINDS.index("live"))).alias("n_copied"),
         )
     )
     return rows.join(owned, "_row", "left").select(
         *keys, "base", F.sort_array(F.concat("base", F.coalesce("added", F.array().cast(_SPAN)))).alias("found"),
-        F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
+        F.sort_array(F.coalesce("live", F.array().cast(_SPAN))).alias("live"), F.coalesce("n_live", F.lit(0)).alias("n_live"), F.coalesce("n_copied", F.lit(0)).alias("n_copied"),
     )
 
 
@@ -128,15 +130,17 @@ def mask(text: Column, spans: Column, instead: str = "[secret]") -> Column:
 
 
 def mask_secrets(docs: DataFrame) -> DataFrame:
-    """``docs`` with all found secrets masked in ``text`` and ``n_chars`` brought up to date.
+    """``docs`` with all live secrets masked in ``text`` and ``n_chars`` brought up to date.
+
+    Widely copied examples stay as they are.
 
     Spans depend only on a document's text, source and the corpus, so they are
     joined back by document id and a digest of the text; equal rows share them.
     """
     keyed = docs.withColumn("_digest", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    spans = scan_secrets(keyed, ["doc_id", "_digest"]).filter("size(found) > 0").groupBy(
+    spans = scan_secrets(keyed, ["doc_id", "_digest"]).filter("size(live) > 0").groupBy(
         F.col("doc_id").alias("_id"), F.col("_digest").alias("_text_digest")
-    ).agg(F.first("found").alias("_found"))
+    ).agg(F.first("live").alias("_found"))
     joined = keyed.join(spans, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_digest") == F.col("_text_digest")), "left")
     masked = joined.withColumn("text", F.when(F.col("_found").isNull(), F.col("text")).otherwise(mask(F.col("text"), F.col("_found"))))
     n_chars = F.when(F.col("_found").isNull(), F.col("n_chars")).otherwise(F.length("text").cast("long"))
