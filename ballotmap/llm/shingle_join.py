@@ -1,9 +1,9 @@
-"""Join documents whose word shingles overlap, through a MinHash LSH forest.
+"""Join documents whose word shingles overlap, through banded MinHash signatures.
 
-A text is the set of its five-word shingles. In every tree of the forest it has
-a signature of min-hashes, and texts that share a prefix of it meet there. The
-prefix is shortened step by step until texts just similar enough are expected to
-meet in some tree with the target recall. Texts that meet, directly or through
+A text is the set of its five-word shingles. It has several short signatures of
+min-hashes, and texts with an equal one meet there. Their length is the longest
+with which texts just similar enough are expected to meet with the target
+recall. Texts that meet, directly or through
 others, form a candidate group; within it all pairs are checked by the exact
 Jaccard similarity of their shingles, in blocks of bounded size.
 """
