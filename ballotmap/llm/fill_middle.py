@@ -88,10 +88,9 @@ def fill_in_middle(docs: DataFrame, rate: int = 100, spm_share: int = 50, seed:
 
 def restored(output: Column, form: Column) -> Column:
     """The text that ``fill_in_middle`` rearranged, from its output and form alone."""
-    after = lambda text, mark: F.split_part(text, F.lit(mark), F.lit(2))
-    before = lambda text, mark: F.split_part(text, F.lit(mark), F.lit(1))
-    psm = F.concat(before(after(output, PREFIX), SUFFIX), after(output, MIDDLE), before(after(output, SUFFIX), MIDDLE))
-    spm = F.concat(before(after(output, PREFIX), MIDDLE), after(output, MIDDLE), before(after(output, SUFFIX), PREFIX))
+    parts = lambda *marks: F.lit("(?s)^" + "".join(f"{mark}(.*)" for mark in marks) + "$")
+    psm = F.regexp_replace(output, parts(PREFIX, SUFFIX, MIDDLE), F.lit("$1$3$2"))
+    spm = F.regexp_replace(output, parts(SUFFIX, PREFIX, MIDDLE), F.lit("$2$3$1"))
     return F.when(form == "psm", psm).when(form == "spm", spm).otherwise(output)
 
 

@@ -119,10 +119,10 @@ def test_pair_model_equals_its_definition(docs, monkeypatch):
     monkeypatch.setattr(kneser_ney, "COUNTED_TOKENS", 500)
     monkeypatch.setattr(kneser_ney, "FILE_TEXT_BYTES", 2000)
     train, texts = docs.filter("doc_id % 3 > 0 or doc_id is null"), [(r.doc_id, r.text) for r in docs.collect()]
-    cut = lambda text: re.findall(r"[^\x20\x09-\x0D]+", lower(text)) + ["</s>"]
+    cut = lambda text: re.findall(r"[^\x20\x09-\x0D]+", lower(text)) + [" "]
     pairs, counts = collections.Counter(), collections.Counter()
     for _, tokens in ((d, cut(t)) for d, t in texts if d is None or d % 3):
-        pairs.update(zip(["<s>", *tokens], tokens))
+        pairs.update(zip(["", *tokens], tokens))
         counts.update(tokens)
     before = collections.Counter(w for _, w in pairs)
     following, by_count = collections.Counter(), collections.defaultdict(collections.Counter)
@@ -140,7 +140,7 @@ def test_pair_model_equals_its_definition(docs, monkeypatch):
         left = sum(of_pairs[k] * n for k, n in by_count[v].items()) / following[v]
         return (pairs[v, w] - of_pairs[min(pairs[v, w], 3)]) / following[v] + left * alone
 
-    for v in ("ba", "<s>", "never seen"):
+    for v in ("ba", "", "never seen"):
         assert sum(chance(v, w) for w in counts) + chance(v, "also unseen") == pytest.approx(1)
     model = kneser_ney.fit(train)
     assert (model.tokens, model.words, model.pairs) == (counts.total(), len(counts), len(pairs))
@@ -148,7 +148,7 @@ def test_pair_model_equals_its_definition(docs, monkeypatch):
     for r in kneser_ney.score(docs, model, ["doc_id", "text"]).collect():
         tokens = cut(r.text)
         assert (r.n_tokens, r.n_known) == (len(tokens), sum(counts[t] > 0 for t in tokens))
-        assert r.score == pytest.approx(sum(math.log10(chance(v, w)) for v, w in zip(["<s>", *tokens], tokens)))
+        assert r.score == pytest.approx(sum(math.log10(chance(v, w)) for v, w in zip(["", *tokens], tokens)))
         assert r.base_score == pytest.approx(sum(math.log10((counts[t] + 0.5) / (counts.total() + 0.5 * (len(counts) + 1))) for t in tokens))
         got[r.doc_id] += 1
     assert got == collections.Counter(d for d, _ in texts)
