@@ -32,11 +32,11 @@ from ballotmap.llm.tables import read, scratch_path, stored
 START, END = np.uint64(0x9A3C51D7E2B0468F), np.uint64(0x51E7C0FFB3D29A64)
 #: Tokens counted at a time, and bytes of text whose counts one model file holds.
 COUNTED_TOKENS, FILE_TEXT_BYTES = 2_000_000, 1 << 25
-WORD = np.dtype([
-    ("word", "u8"), ("count", "i8"), ("following", "i8"), ("before", "u4"), ("ones", "u4"), ("twos", "u4"), ("more", "u4"),
-])
-PAIR = np.dtype([("first", "u8"), ("second", "u8"), ("count", "u4")])
-STORED_PAIR = np.dtype([("pair", "u8"), ("count", "u4")])
+#: Fields of the arrays that Spark shuffles and of those stored, which are sorted by the first field.
+PAIR = {"first": "u8", "second": "u8", "count": "u4"}
+STORED_PAIR = {"pair": "u8", "count": "u4"}
+WORD = {"word": "u8", "count": "i8", "following": "i8", "before": "u4", "ones": "u4", "twos": "u4", "more": "u4"}
+Table = dict[str, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -72,53 +72,51 @@ def tokens_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, starts
 
 
-def _merged(rows: np.ndarray, keys: list[str]) -> np.ndarray:
-    """One row for each key, in order, with the sums of the other fields."""
-    if not len(rows):
-        return rows
-    order = np.lexsort([rows[k] for k in reversed(keys)])
-    rows = rows[order]
-    new = np.logical_or.reduce([rows[k][1:] != rows[k][:-1] for k in keys])
-    starts = np.flatnonzero(np.append(True, new))
-    out = rows[starts]
-    for name in rows.dtype.names:
-        if name not in keys:
-            out[name] = np.add.reduceat(rows[name], starts)
-    return out
+def _merged(keys: np.ndarray, sums: Table, kept: Table) -> tuple[np.ndarray, Table]:
+    """The distinct ``keys`` in order, with the totals of ``sums`` and one value of ``kept`` for each."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, "i8")
+    totals = {name: np.add.reduceat(values[order], starts) if len(starts) else values for name, values in sums.items()}
+    return keys[starts], {name: values[order[starts]] for name, values in kept.items()} | totals
+
 
+def _merged_pairs(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, Table]:
+    return _merged(pair_keys(first, second), {"count": count}, {"first": first, "second": second})
 
-def _dealt(rows: np.ndarray, slots: np.ndarray) -> pa.RecordBatch:
-    """The rows of each slot as one binary value, field after field so that they compress."""
-    order = np.argsort(slots, kind="stable")
-    numbers, starts = np.unique(slots[order], return_index=True)
-    parts = np.split(rows[order], starts[1:]) if len(rows) else []
-    packed = [b"".join(part[name].tobytes() for name in part.dtype.names) for part in parts]
-    return pa.RecordBatch.from_arrays([pa.array(numbers.astype("i8")), pa.array(packed, pa.binary())], ["slot", "packed"])
 
+def _dealt(keys: np.ndarray, table: Table, fields: dict[str, str], bits: int) -> pa.RecordBatch:
+    """The rows of each slot, a range of the sorted ``keys``, as one binary value, field after field."""
+    slots, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+    columns = [table[name].astype(kind, copy=False) for name, kind in fields.items()]
+    packed = [b"".join(c[start:end].tobytes() for c in columns) for start, end in zip(starts, [*starts[1:], len(keys)])]
+    return pa.RecordBatch.from_arrays([pa.array(slots.astype("i4")), pa.array(packed, pa.binary())], ["slot", "packed"])
 
-def _unpacked(packed: bytes, dtype: np.dtype) -> np.ndarray:
-    rows, at = np.zeros(len(packed) // dtype.itemsize, dtype), 0
-    for name in dtype.names:
-        rows[name] = np.frombuffer(packed, dtype[name], len(rows), at)
-        at += len(rows) * dtype[name].itemsize
-    return rows
 
+def _fields(packed: np.ndarray, fields: dict[str, str]) -> Table:
+    count, at, table = len(packed) // sum(np.dtype(kind).itemsize for kind in fields.values()), 0, {}
+    for name, kind in fields.items():
+        end = at + count * np.dtype(kind).itemsize
+        table[name], at = packed[at:end].view(kind), end
+    return table
 
-def _slots(batches: Iterator[pa.RecordBatch], dtype: np.dtype) -> Iterator[tuple[int, np.ndarray]]:
+
+def _slots(batches: Iterator[pa.RecordBatch], fields: dict[str, str]) -> Iterator[tuple[int, Table]]:
     """Slots in order with all their rows, from batches sorted by slot."""
     slot, held = None, []
+    joined = lambda: {name: np.concatenate([table[name] for table in held]) for name in fields}
     for batch in batches:
         for number, packed in zip(batch["slot"].to_pylist(), batch["packed"]):
             if held and number != slot:
-                yield slot, np.concatenate(held)
+                yield slot, joined()
                 held = []
             slot = number
-            held.append(_unpacked(packed.as_py(), dtype))
+            held.append(_fields(np.frombuffer(packed.as_py(), "u1"), fields))
     if held:
-        yield slot, np.concatenate(held)
+        yield slot, joined()
 
 
-def _write(folder: str, name: str, rows: np.ndarray) -> None:
+def _write(folder: str, name: str, table: Table, fields: dict[str, str]) -> None:
     """Publish a file by renaming it, so that a repeated task only replaces equal bytes."""
     from pyarrow import fs
 
@@ -126,49 +124,40 @@ def _write(folder: str, name: str, rows: np.ndarray) -> None:
     files.create_dir(root, recursive=True)
     attempt = f"{root}/.{name}-{TaskContext.get().taskAttemptId()}"
     with files.open_output_stream(attempt) as sink:
-        for field in rows.dtype.names:
-            sink.write(rows[field].tobytes())
+        for field, kind in fields.items():
+            sink.write(table[field].astype(kind, copy=False).tobytes())
     files.move(attempt, f"{root}/{name}")
 
 
 @lru_cache(maxsize=4096)
-def _mapped(folder: str, name: str, dtype: np.dtype) -> dict[str, np.ndarray]:
-    """The fields of a stored file, mapped into memory; a file from a remote store is first copied to the worker."""
+def _mapped(path: str) -> np.ndarray:
+    """A stored file, mapped into memory; one from a remote store is first copied to the worker."""
     from pyarrow import fs
 
-    files, root = fs.FileSystem.from_uri(folder)
-    path = f"{root}/{name}"
-    size = files.get_file_info(path).size or 0
-    if not size:
-        return {field: np.zeros(0, dtype[field]) for field in dtype.names}
-    if not isinstance(files, fs.LocalFileSystem):
-        with files.open_input_stream(path) as source, tempfile.TemporaryFile() as copy:
-            while chunk := source.read(1 << 24):
-                copy.write(chunk)
-            copy.flush()
-            whole = np.memmap(copy, "u1", "r")
-    else:
-        whole = np.memmap(path, "u1", "r")
-    count, at, fields = size // dtype.itemsize, 0, {}
-    for field in dtype.names:
-        fields[field] = whole[at : at + count * dtype[field].itemsize].view(dtype[field])
-        at += count * dtype[field].itemsize
-    return fields
-
-
-def _looked_up(model: Model, kind: str, dtype: np.dtype, keys: np.ndarray) -> np.ndarray:
+    files, place = fs.FileSystem.from_uri(path)
+    if not files.get_file_info(place).size:
+        return np.zeros(0, "u1")
+    if isinstance(files, fs.LocalFileSystem):
+        return np.memmap(place, "u1", "r")
+    with files.open_input_stream(place) as source, tempfile.TemporaryFile() as copy:
+        while chunk := source.read(1 << 24):
+            copy.write(chunk)
+        copy.flush()
+        return np.memmap(copy, "u1", "r")
+
+
+def _looked_up(model: Model, kind: str, fields: dict[str, str], keys: np.ndarray) -> Table:
     """For each of the sorted ``keys`` its stored row, or zeros."""
-    out = np.zeros(len(keys), dtype)
+    out = {name: np.zeros(len(keys), kind) for name, kind in fields.items()}
     slots = np.searchsorted(keys, np.arange(1 << model.bits, dtype="u8") << np.uint64(64 - model.bits))
     for slot, (start, end) in enumerate(zip(slots.tolist(), [*slots[1:].tolist(), len(keys)])):
-        if start < end:
-            table = _mapped(model.folder, f"{kind}-{slot}", dtype)
-            known = table[dtype.names[0]]
-            if len(known):
-                place = np.minimum(np.searchsorted(known, keys[start:end]), len(known) - 1)
-                hit = known[place] == keys[start:end]
-                for field in dtype.names:
-                    out[field][start:end][hit] = table[field][place[hit]]
+        table = _fields(_mapped(f"{model.folder}/{kind}-{slot}"), fields) if start < end else {}
+        known = next(iter(table.values()), ())
+        if len(known):
+            place = np.minimum(np.searchsorted(known, keys[start:end]), len(known) - 1)
+            hit = np.flatnonzero(known[place] == keys[start:end])
+            for name, values in table.items():
+                out[name][start + hit] = values[place[hit]]
     return out
 
 
@@ -193,60 +182,60 @@ def fit(docs: DataFrame) -> Model:
     spark, folder = docs.sparkSession, scratch_path(docs.sparkSession, "word-pairs")
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(4, (size // FILE_TEXT_BYTES).bit_length())
-    shift = np.uint64(64 - bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, tokens = [], 0
         for part in in_parts(batches):
-            second, first, _ = tokens_of(part["text"])
-            pairs = np.ones(len(second), PAIR)
-            pairs["first"], pairs["second"] = first, second
-            held.append(_merged(pairs, ["first", "second"]))
-            tokens += len(second)
+            held.append(tokens_of(part["text"])[:2])
+            tokens += len(held[-1][0])
             if tokens >= COUNTED_TOKENS:
-                yield pairs_by_slot(held)
+                yield counted_pairs(held)
                 held, tokens = [], 0
         if held:
-            yield pairs_by_slot(held)
+            yield counted_pairs(held)
 
-    def pairs_by_slot(held: list[np.ndarray]) -> pa.RecordBatch:
-        pairs = _merged(np.concatenate(held), ["first", "second"])
-        return _dealt(pairs, pair_keys(pairs["first"], pairs["second"]) >> shift)
+    def counted_pairs(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        second, first = map(np.concatenate, zip(*held))
+        return _dealt(*_merged_pairs(first, second, np.ones(len(first), "u4")), PAIR, bits)
 
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slot, rows in _slots(batches, PAIR):
-            rows = _merged(rows, ["first", "second"])
-            pairs = np.zeros(len(rows), STORED_PAIR)
-            pairs["pair"], pairs["count"] = pair_keys(rows["first"], rows["second"]), rows["count"]
-            _write(folder, f"pairs-{slot}", np.sort(pairs, order="pair"))
-            words = np.zeros(2 * len(rows), WORD)
-            ahead, behind = words[: len(rows)], words[len(rows) :]
-            ahead["word"], ahead["following"] = rows["first"], rows["count"]
-            ahead["ones"], ahead["twos"], ahead["more"] = rows["count"] == 1, rows["count"] == 2, rows["count"] > 2
-            behind["word"], behind["count"], behind["before"] = rows["second"], rows["count"], 1
-            words = _merged(words, ["word"])
-            dealt = _dealt(words, words["word"] >> shift)
+            keys, rows = _merged_pairs(**rows)
+            times = rows["count"]
+            _write(folder, f"pairs-{slot}", {"pair": keys, "count": times}, STORED_PAIR)
+            ahead, following = _merged(
+                rows["first"], {"following": times.astype("i8"), **{name: (np.minimum(times, 3) == n).astype("u4") for n, name in ((1, "ones"), (2, "twos"), (3, "more"))}}, {}
+            )
+            behind, preceding = _merged(rows["second"], {"count": times.astype("i8"), "before": np.ones(len(times), "u4")}, {})
+            words = np.union1d(ahead, behind)
+            table = {"word": words} | {name: np.zeros(len(words), kind) for name, kind in WORD.items() if name != "word"}
+            for own, values in ((ahead, following), (behind, preceding)):
+                place = np.searchsorted(words, own)
+                for name in values:
+                    table[name][place] = values[name]
+            dealt = _dealt(words, table, WORD, bits)
             first = np.arange(dealt.num_rows) == 0
-            counts = [pa.array(np.where(first, np.count_nonzero(rows["count"] == n), 0)) for n in (1, 2, 3, 4)]
-            yield pa.RecordBatch.from_arrays([*dealt.columns, *counts], ["slot", "packed", "n1", "n2", "n3", "n4"])
+            numbers = [pa.array(np.where(first, np.count_nonzero(times == n), 0)) for n in (1, 2, 3, 4)]
+            yield pa.RecordBatch.from_arrays([*dealt.columns, *numbers], ["slot", "packed", "n1", "n2", "n3", "n4"])
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slot, rows in _slots(batches, WORD):
-            rows = _merged(rows, ["word"])
-            _write(folder, f"words-{slot}", rows)
+            words, rows = _merged(rows.pop("word"), rows, {})
+            _write(folder, f"words-{slot}", {"word": words} | rows, WORD)
             before = rows["before"]
             totals = [rows["count"].sum(), np.count_nonzero(rows["count"]), before.sum(), *(np.count_nonzero(before == n) for n in (1, 2, 3, 4))]
             yield pa.RecordBatch.from_arrays([pa.array([int(n)]) for n in totals], ["tokens", "words", "pairs", "n1", "n2", "n3", "n4"])
 
-    counted = docs.select("text").mapInArrow(count, "slot long, packed binary").repartition("slot").sortWithinPartitions("slot")
-    partial = stored(counted.mapInArrow(store_pairs, "slot long, packed binary, n1 long, n2 long, n3 long, n4 long"), "words")
-    sums = lambda df: [int(n or 0) for n in df.agg(*[F.sum(f"n{n}") for n in (1, 2, 3, 4)]).first()]
-    of_pairs = sums(partial)
-    totals = stored(partial.select("slot", "packed").repartition("slot").sortWithinPartitions("slot").mapInArrow(
+    # every slot is a task of its own, whatever the number of slots
+    by_slot = lambda df: df.repartitionById(1 << bits, F.col("slot")).sortWithinPartitions("slot")
+    counted = by_slot(docs.select("text").mapInArrow(count, "slot int, packed binary"))
+    partial = stored(counted.mapInArrow(store_pairs, "slot int, packed binary, n1 long, n2 long, n3 long, n4 long"), "words")
+    totals = stored(by_slot(partial.select("slot", "packed")).mapInArrow(
         store_words, "tokens long, words long, pairs long, n1 long, n2 long, n3 long, n4 long"
     ), "totals")
+    sums = lambda df: [int(n or 0) for n in df.agg(*[F.sum(f"n{n}") for n in (1, 2, 3, 4)]).first()]
     tokens, words, pairs = (int(n or 0) for n in totals.agg(F.sum("tokens"), F.sum("words"), F.sum("pairs")).first())
-    of_words = sums(totals)
+    of_pairs, of_words = sums(partial), sums(totals)
     off = discounts(*of_words)
     spare = (off[0] * of_words[0] + off[1] * of_words[1] + off[2] * (words - of_words[0] - of_words[1])) / pairs if pairs else 1.0
     return Model(folder, bits, tokens, words, pairs, discounts(*of_pairs), off, spare)
@@ -258,7 +247,7 @@ def token_scores(model: Model, tokens: np.ndarray, before: np.ndarray) -> tuple[
     words, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
     known = _looked_up(model, "words", WORD, words)
     alone = (known["before"] - off(known["before"], model.word_discounts)) / max(model.pairs, 1) + model.spare / (model.words + 1)
-    own, context = place[: len(tokens)], known[place[len(tokens) :]]
+    own, context = place[: len(tokens)], {name: values[place[len(tokens) :]] for name, values in known.items()}
     keys, place = np.unique(pair_keys(before, tokens), return_inverse=True)
     counts = _looked_up(model, "pairs", STORED_PAIR, keys)["count"][place]
     following = np.maximum(context["following"], 1)
