@@ -146,3 +146,25 @@ SELECT COALESCE(f.district_key, o.district_key) AS district_key, COALESCE(f.cand
        f.feed_votes, o.official_votes, o.official_votes - f.feed_votes AS difference
 FROM feed f FULL OUTER JOIN official o ON f.district_key = o.district_key AND f.candidate = o.candidate
 """
+
+SILENT_PLACE_ALARM_SQL = """
+WITH heard AS (
+    SELECT DISTINCT voting_place_id, received_at::TIMESTAMP AS received_at FROM count_reports
+), gaps AS (
+    SELECT *, lead(received_at) OVER (PARTITION BY voting_place_id ORDER BY received_at) AS resumed_at FROM heard
+)
+SELECT voting_place_id, received_at AS last_received_at, received_at + INTERVAL 1 HOUR AS alarm_at, resumed_at
+FROM gaps
+WHERE coalesce(resumed_at, (SELECT max(received_at) FROM heard)) > received_at + INTERVAL 1 HOUR
+"""
+
+CHANNEL_CONFLICTS_SQL = """
+WITH valid AS (
+    SELECT DISTINCT ON (report_id) * FROM count_reports WHERE votes >= 0
+)
+SELECT a.report_id AS report_a, b.report_id AS report_b, a.voting_place_id, a.candidate, a.revision,
+       a.source_channel AS channel_a, b.source_channel AS channel_b, a.votes AS votes_a, b.votes AS votes_b
+FROM valid a JOIN valid b USING (event_name, voting_place_id, candidate, revision)
+WHERE a.report_id < b.report_id AND a.source_channel <> b.source_channel AND a.votes <> b.votes
+  AND abs(epoch_us(a.received_at) - epoch_us(b.received_at)) <= 3600000000
+"""
