@@ -384,7 +384,7 @@ def _pair(spark: SparkSession, folder: str) -> DataFrame:
     return layer_pair(*parsed_layers(raw))
 
 
-def _map_pair(spark: SparkSession, folder: str) -> MapPair:
+def map_pair(spark: SparkSession, folder: str) -> MapPair:
     raw = raw_tables(spark, folder)
     return MapPair(*parsed_layers(raw), layers_index(raw).grid)
 
@@ -416,20 +416,20 @@ def layer_area_balance_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overlay_areas_job(spark: SparkSession, folder: str) -> DataFrame:
-    return overlay_pairs(_map_pair(spark, folder))
+    return overlay_pairs(map_pair(spark, folder))
 
 
 def overlap_matrix_job(spark: SparkSession, folder: str) -> DataFrame:
     """Build the old-to-new crosswalk and store it as ``redistribution_overlap``."""
-    return replace_table(overlap_matrix(_map_pair(spark, folder)), "redistribution_overlap")
+    return replace_table(overlap_matrix(map_pair(spark, folder)), "redistribution_overlap")
 
 
 def _overlap(spark: SparkSession, folder: str) -> DataFrame:
-    return overlap_matrix(_map_pair(spark, folder))
+    return overlap_matrix(map_pair(spark, folder))
 
 
 def sliver_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
-    return sliver_pairs(_map_pair(spark, folder))
+    return sliver_pairs(map_pair(spark, folder))
 
 
 def old_district_fates_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -458,28 +458,28 @@ def redistribution_components_job(spark: SparkSession, folder: str) -> DataFrame
 
 def intersecting_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    return intersecting_pairs(_map_pair(spark, folder), layers_index(raw))
+    return intersecting_pairs(map_pair(spark, folder), layers_index(raw))
 
 
 def district_adjacency_job(spark: SparkSession, folder: str) -> DataFrame:
-    mp = _map_pair(spark, folder)
+    mp = map_pair(spark, folder)
     return district_adjacency(mp.new, mp.grid)
 
 
 def layer_overlap_defects_job(spark: SparkSession, folder: str) -> DataFrame:
-    return layer_overlap_defects(_map_pair(spark, folder))
+    return layer_overlap_defects(map_pair(spark, folder))
 
 
 def party_votes_on_old_map_job(spark: SparkSession, folder: str) -> DataFrame:
-    return party_votes_on_old_map(raw_tables(spark, folder).results(), _map_pair(spark, folder))
+    return party_votes_on_old_map(raw_tables(spark, folder).results(), map_pair(spark, folder))
 
 
 def by_election_swing_job(spark: SparkSession, folder: str) -> DataFrame:
-    return by_election_swing(raw_tables(spark, folder).results(), _map_pair(spark, folder))
+    return by_election_swing(raw_tables(spark, folder).results(), map_pair(spark, folder))
 
 
 def party_contiguous_blocs_job(spark: SparkSession, folder: str) -> DataFrame:
-    mp = _map_pair(spark, folder)
+    mp = map_pair(spark, folder)
     return party_contiguous_blocs(candidate_totals(raw_tables(spark, folder).results()), mp.new, mp.grid)
 
 
@@ -490,4 +490,4 @@ def notional_results_by_place_job(spark: SparkSession, folder: str) -> DataFrame
 
 def district_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
-    return district_profile(raw.results(), raw.places(), layers_index(raw), _map_pair(spark, folder), raw.layer_raw("new"))
+    return district_profile(raw.results(), raw.places(), layers_index(raw), map_pair(spark, folder), raw.layer_raw("new"))
