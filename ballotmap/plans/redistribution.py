@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotmap.functions import decimal_round, name_key, pct_round, share_label
+from ballotmap.operators.arcs import simplify_shared
+from ballotmap.operators.contains import locate
 from ballotmap.operators.geometry import layer_pair, segments, shape_area, shape_centroid
 from ballotmap.operators.graph import connected_components
 from ballotmap.operators.grid import Grid
 from ballotmap.operators.overlay import (
     box_pairs, contact_pairs, feature_boxes, overlay_areas, shared_border_lengths, strip_pieces,
 )
-from ballotmap.operators.contains import locate
 from ballotmap.plans.common import layers_index, parsed_layers, raw_tables
 from ballotmap.plans.results import GENERAL_ELECTION, candidate_totals, valid_candidate_rows
 from ballotmap.sources.geojson import parse_layer
@@ -230,6 +231,14 @@ def district_adjacency(layer: DataFrame, grid: Grid) -> DataFrame:
     ).select(F.col("a_id").alias("feature_a"), F.col("b_id").alias("feature_b"), "ed_a", "ed_b", F.col("length").alias("shared_length_m"))
 
 
+def simplify_shared_borders(layer: DataFrame, tolerance: float = 500.0) -> DataFrame:
+    """A lighter layer for web maps, in which neighbours still share every border."""
+    simple = simplify_shared(layer, tolerance)
+    return simple.join(layer.select("feature_id", "ed_name"), "feature_id").select(
+        "feature_id", "ed_name", "geometry", "vertices_before", "vertices_after", shape_area(F.col("geometry")).alias("area_m2")
+    )
+
+
 def layer_overlap_defects(mp: MapPair, min_area: float = MIN_OVERLAP_M2) -> DataFrame:
     out = None
     for name, layer in (("old", mp.old), ("new", mp.new)):
@@ -466,6 +475,10 @@ def district_adjacency_job(spark: SparkSession, folder: str) -> DataFrame:
     return district_adjacency(mp.new, mp.grid)
 
 
+def simplify_shared_borders_job(spark: SparkSession, folder: str) -> DataFrame:
+    return simplify_shared_borders(parsed_layers(raw_tables(spark, folder))[1])
+
+
 def layer_overlap_defects_job(spark: SparkSession, folder: str) -> DataFrame:
     return layer_overlap_defects(map_pair(spark, folder))
 
