@@ -1,12 +1,14 @@
 """Find secrets in texts and tell live credentials from copied examples.
 
-Three fixed patterns give the base spans. Every other long mixed token is a
-candidate, and so is the value of every base span. The hashes of all candidate
-values are counted over the whole corpus by distinct texts (their repositories)
-and the sources these come from (their owners): a value that many owners hold is
-a copied example, while others look live, however often a text is repeated. Live
-candidates are added to the base spans, which always stay. Everything runs as
-Spark SQL functions.
+Three fixed patterns give the base spans. Every other long token that looks
+drawn at random is a candidate, and so is the value of every base span. Web
+addresses, file paths, ids in groups, dates and names made of words are none.
+The hashes of all candidate values are counted over the whole corpus by distinct
+texts (their repositories) and the sources these come from (their owners). A
+value is a copied example if many owners hold it, or if it lies in very many
+repositories of more than one; others look live, however often one owner repeats
+them. Live candidates are added to the base spans, which always stay. Everything
+runs as Spark SQL functions.
 """
 
 from __future__ import annotations
@@ -21,10 +23,14 @@ KINDS = ["assign", "access", "hex", "live"]
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS = "AKIA[A-Z0-9]{16,}"
 HEX = "[0-9a-f]{24,}"
-TOKEN = "[A-Za-z0-9+/_=-]{20,}"
+#: A token that stands alone: no part of a path, an address, a number with dots or a query string.
+TOKEN = r"(?<![A-Za-z0-9+/_.%@#&?~\\-])(?<![?&][A-Za-z0-9_-]{1,40}=)[A-Za-z0-9][A-Za-z0-9+/_-]{19,}={0,2}(?![A-Za-z0-9+/_=@:%?&-]|\.[A-Za-z0-9])"
+#: Places in a token where small letters, capitals and digits change. Drawn characters change about 6 times in 10, words far less.
+CHANGE = "(?<=[a-z])[A-Z0-9]|(?<=[A-Z])[a-z0-9]|(?<=[0-9])[A-Za-z]"
+LEAST_CHANGES = 0.4
 LEAST_VALUE = 6
-#: A value held by this many owners is a copied example; in a corpus of few owners, one that most of them hold.
-MANY_OWNERS = 5
+#: A value is a copied example with this many owners, or with this many repositories of at least two owners.
+MANY_OWNERS, MANY_REPOSITORIES = 5, 50
 _SPAN = "array<struct<start:int,kind:int,end:int,value:bigint>>"
 
 
@@ -57,8 +63,15 @@ def _spans(text: Column, kind: str, pattern: str, likely: Column, value_group: i
     return F.when(likely, found).otherwise(F.array().cast(_SPAN))
 
 
+def looks_drawn(token: Column) -> Column:
+    """Whether small letters, capitals and digits alternate as if drawn at random, with a long stretch in one piece."""
+    plain = F.regexp_replace(token, "[^A-Za-z0-9]", "")
+    kinds = token.rlike("^(?=.*[a-z])(?=.*[A-Z]).*[0-9]")
+    return kinds & token.rlike("[A-Za-z0-9]{16}") & (F.regexp_count(plain, F.lit(CHANGE)) >= LEAST_CHANGES * F.length(plain))
+
+
 def find_spans(text: Column) -> tuple[Column, Column]:
-    """The base spans of a text and its further candidates (mixed tokens that touch no base span)."""
+    """The base spans of a text and its further candidates (long tokens that stand alone)."""
     base = F.sort_array(F.concat(
         _spans(text, "assign", ASSIGN, text.rlike("(?i)passw|secret|token|api_?key"), 2, LEAST_VALUE),
         _spans(text, "access", ACCESS, F.contains(text, F.lit("AKIA"))),
@@ -87,18 +100,16 @@ def scan_secrets(docs: DataFrame, keys: list[str]) -> DataFrame:
     base, tokens = find_spans(text)
     scanned = docs.select(*keys, F.col("source").alias("_owner"), base.alias("base"), tokens.alias("_tokens"), text.alias("_text"))
     apart = lambda t: ~F.exists("base", lambda b: (b.getField("start") < t.getField("end")) & (t.getField("start") < b.getField("end")))
-    mixed = lambda t: F.substring("_text", t.getField("start") + 1, t.getField("end") - t.getField("start")).rlike(
-        "^(?=.*[0-9])(?=.*[A-Za-z])(?=(?:.*[0-9A-Z]){4})"
-    )
-    further = F.when(F.size("_tokens") > 0, F.filter("_tokens", lambda t: apart(t) & mixed(t))).otherwise(F.col("_tokens"))
+    drawn = lambda t: looks_drawn(F.substring("_text", t.getField("start") + 1, t.getField("end") - t.getField("start")))
+    further = F.when(F.size("_tokens") > 0, F.filter("_tokens", lambda t: apart(t) & drawn(t))).otherwise(F.col("_tokens"))
     rows = stored(
         scanned.select(*keys, "_owner", "base", further.alias("further"), F.xxhash64("_text").alias("_repository"), F.monotonically_increasing_id().alias("_row")), "spans"
     )
     seen = rows.select("_row", "_owner", "_repository", F.explode(F.concat("base", "further")).alias("span"))
     repositories = seen.groupBy("span.value", "_repository").agg(F.min("_owner").alias("_owner"))
-    held = repositories.select("value", "_owner").distinct().groupBy("value").agg(F.count(F.lit(1)).alias("owners"))
-    many = max(2, min(MANY_OWNERS, rows.select("_owner").distinct().count() // 2 + 1))
-    live = F.col("owners") < many
+    per_owner = repositories.groupBy("value", "_owner").agg(F.count(F.lit(1)).alias("repositories"))
+    held = per_owner.groupBy("value").agg(F.count(F.lit(1)).alias("owners"), F.sum("repositories").alias("repositories"))
+    live = (F.col("owners") < MANY_OWNERS) & ((F.col("owners") < 2) | (F.col("repositories") < MANY_REPOSITORIES))
     owned = (
         seen.withColumn("value", F.col("span.value")).join(held, "value").groupBy("_row").agg(
             F.collect_list(F.when(live & (F.col("span.kind") == KINDS.index("live")), F.col("span"))).alias("added"),
