@@ -21,12 +21,13 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotmap.llm.byte_tokens import WORD_BYTES, hashed_tokens, in_parts, mix
-from ballotmap.llm.tables import read, scratch_path, stored
+from ballotmap.llm.tables import read, scratch_path
 
 #: Stand-ins for the hashes of a text's start, which is only a context, and its end, which counts as a token.
 START, END = np.uint64(0x9A3C51D7E2B0468F), np.uint64(0x51E7C0FFB3D29A64)
@@ -86,7 +87,7 @@ def _merged_pairs(first: np.ndarray, second: np.ndarray, count: np.ndarray) -> t
 
 
 def _dealt(keys: np.ndarray, table: Table, fields: dict[str, str], bits: int) -> pa.RecordBatch:
-    """The rows of each slot, a range of the sorted ``keys``, as one binary value, field after field."""
+    """The rows of each slot, a range of the ``keys``, as one binary value, field after field. Slots must be in order."""
     slots, starts = np.unique(keys >> np.uint64(64 - bits), return_index=True)
     columns = [table[name].astype(kind, copy=False) for name, kind in fields.items()]
     packed = [b"".join(c[start:end].tobytes() for c in columns) for start, end in zip(starts, [*starts[1:], len(keys)])]
@@ -196,7 +197,10 @@ def fit(docs: DataFrame) -> Model:
 
     def counted_pairs(held: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         second, first = map(np.concatenate, zip(*held))
-        return _dealt(*_merged_pairs(first, second, np.ones(len(first), "u4")), PAIR, bits)
+        keys, pairs = _merged_pairs(first, second, np.ones(len(first), "u4"))
+        # equal first words side by side compress well
+        order = np.lexsort((pairs["first"], keys >> np.uint64(64 - bits)))
+        return _dealt(keys[order], {name: values[order] for name, values in pairs.items()}, PAIR, bits)
 
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slot, rows in _slots(batches, PAIR):
@@ -219,23 +223,30 @@ def fit(docs: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([*dealt.columns, *numbers], ["slot", "packed", "n1", "n2", "n3", "n4"])
 
     def store_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for slot, rows in _slots(batches, WORD):
+        of_pairs = np.zeros(4, "i8")
+
+        def passing() -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                of_pairs[:] += [pc.sum(batch[f"n{n}"]).as_py() or 0 for n in (1, 2, 3, 4)]
+                yield batch
+
+        for slot, rows in _slots(passing(), WORD):
             words, rows = _merged(rows.pop("word"), rows, {})
             _write(folder, f"words-{slot}", {"word": words} | rows, WORD)
             before = rows["before"]
-            totals = [rows["count"].sum(), np.count_nonzero(rows["count"]), before.sum(), *(np.count_nonzero(before == n) for n in (1, 2, 3, 4))]
-            yield pa.RecordBatch.from_arrays([pa.array([int(n)]) for n in totals], ["tokens", "words", "pairs", "n1", "n2", "n3", "n4"])
+            yield summed(rows["count"].sum(), np.count_nonzero(rows["count"]), before.sum(), *(np.count_nonzero(before == n) for n in (1, 2, 3, 4)), 0, 0, 0, 0)
+        yield summed(*[0] * 7, *of_pairs)
+
+    names = ["tokens", "words", "pairs", *(f"{kind}{n}" for kind in ("words", "pairs") for n in (1, 2, 3, 4))]
+    summed = lambda *totals: pa.RecordBatch.from_arrays([pa.array([int(n)]) for n in totals], names)
 
     # every slot is a task of its own, whatever the number of slots
     by_slot = lambda df: df.repartitionById(1 << bits, F.col("slot")).sortWithinPartitions("slot")
     counted = by_slot(docs.select("text").mapInArrow(count, "slot int, packed binary"))
-    partial = stored(counted.mapInArrow(store_pairs, "slot int, packed binary, n1 long, n2 long, n3 long, n4 long"), "words")
-    totals = stored(by_slot(partial.select("slot", "packed")).mapInArrow(
-        store_words, "tokens long, words long, pairs long, n1 long, n2 long, n3 long, n4 long"
-    ), "totals")
-    sums = lambda df: [int(n or 0) for n in df.agg(*[F.sum(f"n{n}") for n in (1, 2, 3, 4)]).first()]
-    tokens, words, pairs = (int(n or 0) for n in totals.agg(F.sum("tokens"), F.sum("words"), F.sum("pairs")).first())
-    of_pairs, of_words = sums(partial), sums(totals)
+    partial = by_slot(counted.mapInArrow(store_pairs, "slot int, packed binary, n1 long, n2 long, n3 long, n4 long"))
+    totals = partial.mapInArrow(store_words, ", ".join(f"{name} long" for name in names)).agg(*map(F.sum, names)).first()
+    tokens, words, pairs, *numbers = (int(n or 0) for n in totals)
+    of_words, of_pairs = numbers[:4], numbers[4:]
     off = discounts(*of_words)
     spare = (off[0] * of_words[0] + off[1] * of_words[1] + off[2] * (words - of_words[0] - of_words[1])) / pairs if pairs else 1.0
     return Model(folder, bits, tokens, words, pairs, discounts(*of_pairs), off, spare)
