@@ -32,7 +32,7 @@ from ballotmap.llm.tables import read, scratch_path
 #: Stand-ins for the hashes of a text's start, which is only a context, and its end, which counts as a token.
 START, END = np.uint64(0x9A3C51D7E2B0468F), np.uint64(0x51E7C0FFB3D29A64)
 #: Tokens counted at a time, and bytes of text whose counts one model file holds.
-COUNTED_TOKENS, FILE_TEXT_BYTES = 2_000_000, 1 << 25
+COUNTED_TOKENS, FILE_TEXT_BYTES = 2_000_000, 1 << 24
 #: Fields of the arrays that Spark shuffles and of those stored, which are sorted by the first field.
 PAIR = {"first": "u8", "second": "u8", "count": "u4"}
 STORED_PAIR = {"pair": "u8", "count": "u4"}
