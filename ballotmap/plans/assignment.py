@@ -94,6 +94,9 @@ def assignment_mismatches(assign: DataFrame, index: PolygonIndex, old: DataFrame
     # the mismatched rows feed both the distance search and the final grouping: store them once
     # rather than locating every place twice
     mism = _mismatch_rows(assign).checkpoint(eager=True)
+    # a served name that two districts share fails the job, also where its pair is not reported
+    served = mism.select(name_key("official_ed_2017").alias("served_key")).distinct().join(unique_key_lookup(old, "served"), "served_key")
+    served.agg(F.count(single_match("served"))).collect()
     # the ranking does not need distances, so only places of the reported pairs are measured
     pair = ["official_ed_2017", "spatial_ed_2017"]
     largest = mism.groupBy(*pair).count().orderBy(F.desc("count"), *pair).limit(k).drop("count")

@@ -11,18 +11,25 @@ from ballotmap.operators.geometry import layer_pair
 from ballotmap.session import checkpoint_root
 from ballotmap.sources.tables import RawTables
 
-_INDEXES: dict[tuple[int, str], PolygonIndex] = {}
-_LAYERS: dict[tuple[int, str], tuple[DataFrame, DataFrame]] = {}
+_INDEXES: dict[tuple, PolygonIndex] = {}
+_LAYERS: dict[tuple, tuple[DataFrame, DataFrame]] = {}
+
+
+def _map_version(raw: RawTables) -> tuple:
+    """The application, the folder, and the names, sizes and times of its map files."""
+    about = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    files = raw.layer_raw("old").select(*about).union(raw.layer_raw("new").select(*about)).distinct().collect()
+    return raw.spark.sparkContext.applicationId, raw.folder, frozenset(map(tuple, files))
 
 
 def parsed_layers(raw: RawTables) -> tuple[DataFrame, DataFrame]:
-    """The usable features of the old and new layers, parsed once per session and input folder.
+    """The usable features of the old and new layers, parsed once in a session unless a map file changes.
 
     Parsing the GeoJSON text is the costly part of reading a layer, so the
     parsed rows are checkpointed to the shared folder and every later job
     reads them from there instead of parsing again.
     """
-    key = (id(raw.spark), raw.folder)
+    key = _map_version(raw)
     if key not in _LAYERS:
         checkpoint_root(raw.spark)
         _LAYERS[key] = (raw.layer("old").checkpoint(eager=True), raw.layer("new").checkpoint(eager=True))
@@ -30,8 +37,8 @@ def parsed_layers(raw: RawTables) -> tuple[DataFrame, DataFrame]:
 
 
 def layers_index(raw: RawTables) -> PolygonIndex:
-    """Grid index of both district layers, built once per session and input folder."""
-    key = (id(raw.spark), raw.folder)
+    """Grid index of both district layers, built once in a session unless a map file changes."""
+    key = _map_version(raw)
     if key not in _INDEXES:
         _INDEXES[key] = build_index(layer_pair(*parsed_layers(raw)))
     return _INDEXES[key]
