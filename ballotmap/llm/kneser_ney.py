@@ -199,7 +199,8 @@ def fit(docs: DataFrame) -> Model:
         second, first = map(np.concatenate, zip(*held))
         keys, pairs = _merged_pairs(first, second, np.ones(len(first), "u4"))
         # equal first words side by side compress well
-        order = np.lexsort((pairs["first"], keys >> np.uint64(64 - bits)))
+        slot = keys >> np.uint64(64 - bits) << np.uint64(64 - bits)
+        order = np.argsort(slot | (pairs["first"] >> np.uint64(bits)))
         return _dealt(keys[order], {name: values[order] for name, values in pairs.items()}, PAIR, bits)
 
     def store_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
