@@ -20,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_CHARS = 250
-#: A space between plain letters, where every pre-token ends whatever surrounds it.
-_BOUNDARY = re.compile(r"(?<=[A-Za-z]) (?=[A-Za-z])")
+#: From a letter or digit of any script to white space, ASCII punctuation or East Asian punctuation: every pre-token ends there,
+#: whatever surrounds it.
+_BOUNDARY = re.compile(r"(?<=[^\W_])(?=[\x00-/:-@\[-`{-~\u3001\u3002\uff01\uff0c\uff1a\uff1b\uff1f])")
 _PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TREE_TYPE = "struct<chars:array<int>,tokens:array<int>>"
 
@@ -110,7 +111,7 @@ def edit(text: str, tree: TokenTree, start: int, end: int, new: str, encoding) -
 
 
 def count_tokens(docs: DataFrame, ranks_file: str) -> DataFrame:
-    """``docs`` with the column ``tree``, the token counts of ``text``; a null text counts as empty."""
+    """``docs`` with the column ``tree``, the token counts of ``text``; a null text counts as empty, and an older ``tree`` is replaced."""
 
     @F.pandas_udf(TREE_TYPE)
     def build(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -134,7 +135,8 @@ def apply_edits(counted: DataFrame, ranks_file: str) -> DataFrame:
     that each replace a stretch of the text. They are applied from the last
     start to the first, so positions count in the text before any edit.
     Positions beyond the text are moved to its end, nulls are 0 or empty, and
-    a null array holds no edit.
+    a null array holds no edit. Repeated rows are edited each on its own.
+    Columns of ``counted`` named ``edited`` are replaced.
     """
 
     @F.pandas_udf("struct<chars:array<int>,tokens:array<int>,encoded_chars:int>")
@@ -167,5 +169,5 @@ def recount_edited(docs: DataFrame) -> DataFrame:
     updated = apply_edits(count_tokens(docs, rank_file()), rank_file())
     return updated.select(
         "doc_id", total_tokens("tree").alias("tokens_before"), total_tokens("edited").alias("tokens_after"),
-        F.size("edits").alias("n_edits"), "edited.encoded_chars", F.length("text").alias("text_chars"),
+        F.coalesce(F.size("edits"), F.lit(0)).alias("n_edits"), "edited.encoded_chars", F.length("text").alias("text_chars"),
     )
