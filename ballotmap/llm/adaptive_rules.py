@@ -4,13 +4,15 @@ Fixed rules drop texts that are too short or mostly repeat themselves. Beyond
 them, every measured share is compared with a fence taken from a quantile
 sketch of the texts of the same language and source, so that a source with
 naturally long words or many list symbols is judged by its own habits.
-Sketches merge, so a source holding a third of all rows is summed up in every
-task before anything is shuffled. Everything runs as Spark SQL functions.
+A sketch counts values in bins of equal ratio. Such counts merge by addition,
+so a source holding a third of all rows is summed up in every task before
+anything is shuffled, and the fences are the same in every run, however the
+rows are dealt. Everything runs as Spark SQL functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotmap.llm.tables import join_summary, read, stored
@@ -19,7 +21,8 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
-SKETCH_SIZE = 200
+#: Bins of a sketch between a value and its e-fold; a quantile is off by at most a 2,000th of its value.
+BINS = 1000
 FENCE_WIDTH = 6.0
 #: The shares judged by an adaptive fence, each with the least distance from the median at which a text can fail.
 FENCES = {"symbol_share": 0.05, "duplicate_line_share": 0.6, "repeated_word_share": 0.4, "mean_word_chars": 2.5}
@@ -102,6 +105,20 @@ def _shares() -> dict[str, Column]:
     }
 
 
+def _fences(measured: DataFrame, shares: dict[str, Column]) -> DataFrame:
+    """For each language and source the highest value of every share that still passes."""
+    bins = F.array(*[F.struct(F.lit(n).alias("share"), F.round(F.ln(c) * BINS).cast("int").alias("bin")) for n, c in shares.items()])
+    group = ["lang", "source", "share"]
+    counts = measured.filter("measured.n_words > 0").select("lang", "source", F.inline(bins)).groupBy(*group, "bin").agg(F.count(F.lit(1)).alias("n"))
+    upto = F.sum("n").over(Window.partitionBy(*group).orderBy("bin")) / F.sum("n").over(Window.partitionBy(*group))
+    ranked = counts.select(*group, F.coalesce(F.exp(F.col("bin") / BINS), F.lit(0.0)).alias("value"), upto.alias("upto"))
+    quantile = lambda name, q: F.min(F.when((F.col("share") == name) & (F.col("upto") >= q), F.col("value")))
+    return ranked.groupBy("lang", "source").agg(F.struct(*[
+        (quantile(n, 0.5) + F.greatest(F.lit(least), FENCE_WIDTH * (quantile(n, 0.75) - quantile(n, 0.25)))).alias(n)
+        for n, least in FENCES.items()
+    ]).alias("_fence"))
+
+
 def judge(measured: DataFrame) -> DataFrame:
     """Measured documents with the added columns ``base_failed``, ``failed_fences`` and ``kept``.
 
@@ -109,24 +126,18 @@ def judge(measured: DataFrame) -> DataFrame:
     its words repeat. It fails a fence when a share lies further above the
     median of its language and source than ``FENCE_WIDTH`` times the distance
     between the quartiles, and further than the least distance in ``FENCES``.
-    Null languages and sources form groups of their own. The rows are read
+    Null languages and sources form groups of their own, and repeated rows
+    count each time and get equal verdicts. The rows are read
     twice, for the sketches and for the verdicts; store them first if measuring
     them again costs more.
     """
     shares = _shares()
-    sketches = measured.filter("measured.n_words > 0").select("lang", "source", *[c.alias(n) for n, c in shares.items()])
-    sketches = sketches.groupBy("lang", "source").agg(*[F.kll_sketch_agg_double(n, SKETCH_SIZE).alias(n) for n in shares])
-    quantile = lambda name, q: F.kll_sketch_get_quantile_double(name, F.lit(q))
-    fences = sketches.select("lang", "source", F.struct(*[
-        (quantile(n, 0.5) + F.greatest(F.lit(least), FENCE_WIDTH * (quantile(n, 0.75) - quantile(n, 0.25)))).alias(n)
-        for n, least in FENCES.items()
-    ]).alias("_fence"))
     failed = F.array_compact(F.array(*[F.when(c > F.col(f"_fence.{n}"), F.lit(n)) for n, c in shares.items()]))
     base = (F.col("measured.n_words") < MIN_WORDS) | (
         F.col("measured.n_repeat_words") > MAX_REPEATED_SHARE * F.col("measured.n_words")
     )
     return (
-        join_summary(measured, fences, ["lang", "source"])
+        join_summary(measured, _fences(measured, shares), ["lang", "source"])
         .withColumns({"base_failed": base, "failed_fences": failed})
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_fences") == 0))
         .drop("_fence")
@@ -147,4 +158,4 @@ def judge_documents_job(spark: SparkSession, folder: str) -> DataFrame:
 def keep_good(docs: DataFrame) -> DataFrame:
     """The documents that pass every rule, with their own columns."""
     own = docs.select("lang", "source", "text", F.struct(*docs.columns).alias("document"))
-    return judge(measure(own)).filter("kept").select("document.*")
+    return judge(stored(measure(own).drop("text"), "measures")).filter("kept").select("document.*")
