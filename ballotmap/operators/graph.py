@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotmap.session import checkpoint_root
+from ballotmap.sources.store import staged
 
 
 def _signature(links: DataFrame) -> tuple:
@@ -36,7 +37,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
     )
     before = _signature(links)
     while before[0]:
-        above = links.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("top"))
+        # read from files, the parents don't tie the join to their grouping, so Spark can split a node with very many links
+        above = staged(links.groupBy(F.col("hi").alias("lo")).agg(F.min("lo").alias("top")), "parents")
         lifted = links.join(above, "lo", "left").select("hi", F.coalesce("top", "lo").alias("lo"))
         lowest = lifted.groupBy("hi").agg(F.min("lo").alias("top"))
         tied = lifted.join(lowest, "hi").filter("lo <> top").select(F.col("lo").alias("hi"), F.col("top").alias("lo"))
