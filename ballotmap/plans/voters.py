@@ -15,7 +15,7 @@ from ballotmap.operators.nearest import nearest_points
 from ballotmap.plans.common import layers_index, parsed_layers, raw_tables
 from ballotmap.plans.loading import load_published_boundaries
 from ballotmap.plans.results import candidate_totals
-from ballotmap.sources.store import replace_table
+from ballotmap.sources.store import replace_table, staged
 
 
 def register(blocks: DataFrame) -> DataFrame:
@@ -142,6 +142,45 @@ def proposed_map_review(blocks: DataFrame, proposed: DataFrame, present: DataFra
     )
 
 
+def voter_card_mailing(blocks: DataFrame, places: DataFrame, index: PolygonIndex, old: DataFrame, new: DataFrame) -> DataFrame:
+    """What to print on each address block's voter card: its district, whether that changed, and where to vote.
+
+    A block is confirmed when it lies in the new district it is registered in.
+    Cards of confirmed blocks are stored as ``voter_cards``, with one folder
+    per new district for the printers. The other blocks are stored as
+    ``voter_cards_held_back``: their registration or location needs correction,
+    so they get no district and no place. A place is the nearest one inside the
+    block's own new district.
+    """
+    blocks = register(blocks)
+    inside = locate(index, blocks, ["block_id"]).checkpoint(eager=True)
+    names = lambda layer, name: layer.select("feature_id", F.col("ed_name").alias(name))
+    first = lambda name: F.min_by(name, "feature_id").alias(name)
+    before = inside.filter("layer = 'old'").join(names(old, "old_ed"), "feature_id").groupBy("block_id").agg(first("old_ed"))
+    stands = inside.filter("layer = 'new'").join(names(new, "new_ed"), "feature_id").join(blocks.select("block_id", "registered_ed"), "block_id")
+    confirmed = stands.filter(name_key("new_ed") == name_key("registered_ed")).groupBy("block_id").agg(
+        first("new_ed"), F.min("feature_id").alias("new_feature_id")
+    ).checkpoint(eager=True)
+
+    places = places.select("voting_place_id", "x", "y").dropDuplicates(["voting_place_id"])
+    open_in = locate(index, places, ["voting_place_id"]).filter("layer = 'new'").join(places, "voting_place_id")
+    nearest = nearest_points(
+        confirmed.join(blocks, "block_id").select(F.col("block_id").alias("query_id"), F.col("new_feature_id").alias("group"), "x", "y"),
+        open_in.select(F.col("voting_place_id").alias("target_id"), F.col("feature_id").alias("group"), "x", "y"),
+    ).select(F.col("query_id").alias("block_id"), F.col("target_id").alias("voting_place_id"))
+
+    cards = blocks.join(before, "block_id", "left").join(confirmed, "block_id", "left").join(nearest, "block_id", "left")
+    cards = staged(cards.select(
+        "block_id", "registered_voters", F.col("new_feature_id").isNotNull().alias("confirmed"), "old_ed", "new_ed",
+        (name_key("old_ed") != name_key("new_ed")).alias("district_changed"), "voting_place_id", "registered_ed", "new_feature_id",
+    ), "voter-cards")
+    # the hint gathers a district's cards in few files, and Spark splits a very large district
+    ready = cards.filter("confirmed").drop("confirmed", "registered_ed").hint("rebalance", "new_feature_id")
+    replace_table(ready, "voter_cards", ["new_feature_id"])
+    replace_table(cards.filter("not confirmed").select("block_id", "registered_voters", "registered_ed", "old_ed"), "voter_cards_held_back")
+    return cards.drop("registered_ed", "new_feature_id")
+
+
 # ---- jobs over a folder of raw tables -------------------------------------------------
 
 def place_walk_distance_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -162,3 +201,8 @@ def proposed_map_review_job(spark: SparkSession, folder: str) -> DataFrame:
     raw = raw_tables(spark, folder)
     proposed = load_published_boundaries(raw.read("published_districts"))
     return proposed_map_review(raw.read("address_blocks"), proposed, parsed_layers(raw)[1])
+
+
+def voter_card_mailing_job(spark: SparkSession, folder: str) -> DataFrame:
+    raw = raw_tables(spark, folder)
+    return voter_card_mailing(raw.read("address_blocks"), raw.places(), layers_index(raw), *parsed_layers(raw))

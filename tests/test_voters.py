@@ -86,3 +86,21 @@ def test_review_of_a_small_proposal(spark):
     }
     empty = voters.proposed_map_review(blocks.limit(0), proposed.withColumnRenamed("feature_id", "record_id"), present)
     assert {(r.voters, r.deviation_pct) for r in empty.collect()} == {(0, None)}
+
+
+def test_cards_of_confirmed_blocks_name_district_and_place(spark):
+    old = layer(spark, [(1, "A", polygon(box(0, 0, 150, 100))), (2, "B", polygon(box(150, 0, 200, 100)))])
+    new = layer(spark, [(1, "A", polygon(box(0, 0, 100, 100))), (2, "B ", polygon(box(100, 0, 200, 100))), (3, "C", polygon(box(200, 0, 300, 100)))])
+    blocks = _blocks(spark, [
+        (1, " a", 5, (90.0, 50.0)), (1, " a", 5, (90.0, 50.0)), (2, "b", 7, (120.0, 50.0)), (3, "B", None, (160.0, 50.0)), (4, "B", 4, (50.0, 50.0)),
+        (5, "A", 3, (100.0, 50.0)), (6, None, 2, (50.0, 50.0)), (7, "A", 1, None), (8, "C", 6, (250.0, 50.0)),
+    ])
+    places = spark.createDataFrame([(10, 10.0, 50.0), (11, 105.0, 50.0), (12, 135.0, 50.0), (9, None, None)], "voting_place_id long, x double, y double")
+    got = voters.voter_card_mailing(blocks, places, build_index(layer_pair(old, new)), old, new)
+    assert {tuple(r) for r in got.collect()} == {
+        (1, 5, True, "A", "A", False, 10), (2, 7, True, "A", "B ", True, 11), (3, None, True, "B", "B ", False, 12), (4, 4, False, "A", None, None, None),
+        (5, 3, False, "A", None, None, None), (6, 2, False, "A", None, None, None), (7, 1, False, None, None, None, None), (8, 6, True, None, "C", None, None),
+    }
+    ready, held = (spark.read.parquet(f"{table_root(spark)}/{name}") for name in ("voter_cards", "voter_cards_held_back"))
+    assert {(r.new_feature_id, r.block_id) for r in ready.collect()} == {(1, 1), (2, 2), (2, 3), (3, 8)}
+    assert {r.block_id for r in held.collect()} == {4, 5, 6, 7}
