@@ -135,3 +135,15 @@ def test_typed_places_find_their_match(spark):
     assert {n: got[n][0] for n in range(1, 6)} == {1: 1, 2: 2, 3: None, 4: None, 5: None}
     assert all(got[100 + n][0] == n and 0.5 <= got[100 + n][1] <= 1 for n in range(6, 120)) and len(got) == 119
     assert all(r.voting_place_id is None for r in linkage.link_places(entries, known.limit(0)).collect())
+
+
+def test_typed_places_are_found_among_many_with_the_same_words(spark, monkeypatch):
+    """Made-up map on which more places share each word than may hold one clue."""
+    monkeypatch.setattr(linkage, "MOST_HOLDERS", 10)
+    names = "arena bakery chapel depot embassy forum gallery hangar institute jetty kiosk library".split()
+    streets = "maple north oak pine quarry river sunset thistle union valley willow yarrow".split()
+    rows = [(n * 12 + s, name, f"500 {street}") for n, name in enumerate(names) for s, street in enumerate(streets)]
+    places = spark.createDataFrame(rows, "voting_place_id long, place_name string, street_address string")
+    entries = spark.createDataFrame([(i, f"{street.split()[1]} 500 {name}") for i, name, street in rows], "entry_id long, typed string")
+    got = linkage.link_places(entries, places).collect()
+    assert len(got) == 144 and all(r.voting_place_id == r.entry_id for r in got)
