@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from ballotmap.operators import nearest
 from ballotmap.operators.contains import build_index
 from ballotmap.operators.geometry import layer_pair
 from ballotmap.operators.nearest import nearest_points
@@ -22,6 +23,13 @@ def _blocks(spark, rows):
     )
 
 
+@pytest.mark.parametrize("skip_same_id", [False, True])
+def test_nearest_points_in_small_tiles_equal_a_full_comparison(spark, skip_same_id, monkeypatch):
+    monkeypatch.setattr(nearest, "TILE_POINTS", 60)
+    monkeypatch.setattr(nearest, "LEVELS", 4)
+    test_nearest_points_equal_a_full_comparison(spark, skip_same_id)
+
+
 @pytest.mark.parametrize("skip_same_id", [False, True])
 def test_nearest_points_equal_a_full_comparison(spark, skip_same_id):
     rng = random.Random(5)
