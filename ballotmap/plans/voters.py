@@ -53,8 +53,7 @@ def voter_place_allocation(blocks: DataFrame, places: DataFrame, index: PolygonI
     places = places.select("voting_place_id", "x", "y").dropDuplicates(["voting_place_id"])
 
     def in_new_districts(points: DataFrame, key: str) -> DataFrame:
-        inside = locate(index, points, [key]).filter(F.col("layer") == "new")
-        return points.select(key, "x", "y").join(inside, key).withColumnRenamed("feature_id", "group")
+        return locate(index, points, [key, "x", "y"]).filter(F.col("layer") == "new").withColumnRenamed("feature_id", "group")
 
     nearest = nearest_points(
         in_new_districts(blocks, "block_id").withColumnRenamed("block_id", "query_id"),
