@@ -162,7 +162,7 @@ def voter_card_mailing(blocks: DataFrame, places: DataFrame, index: PolygonIndex
     ).checkpoint(eager=True)
 
     places = places.select("voting_place_id", "x", "y").dropDuplicates(["voting_place_id"])
-    open_in = locate(index, places, ["voting_place_id"]).filter("layer = 'new'").join(places, "voting_place_id")
+    open_in = locate(index, places, ["voting_place_id", "x", "y"]).filter("layer = 'new'")
     nearest = nearest_points(
         confirmed.join(blocks, "block_id").select(F.col("block_id").alias("query_id"), F.col("new_feature_id").alias("group"), "x", "y"),
         open_in.select(F.col("voting_place_id").alias("target_id"), F.col("feature_id").alias("group"), "x", "y"),
