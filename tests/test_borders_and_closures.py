@@ -3,7 +3,10 @@
 import collections
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from ballotmap.operators.arcs import simplify_shared
@@ -123,6 +126,43 @@ def test_closing_places_equals_trying_every_one(spark, overlap):
     assert sorted(map(tuple, got.collect()), key=lambda r: r[1]) == _close_greedily(blocks, places, districts)
 
 
+def _one_district(n_blocks, n_places, share):
+    rng = np.random.default_rng(5)
+    n = n_blocks + n_places
+    return pd.DataFrame({
+        "group": 1, "is_place": np.arange(n) >= n_blocks, "id": np.arange(n), "x": rng.uniform(0, 1000, n), "y": rng.uniform(0, 1000, n),
+        "voters": rng.integers(0, 90, n), "districts": "1", "share": share, "up_to": -1.0,
+    })
+
+
+def test_closing_every_place_of_a_district_but_one():
+    """Far more places close than a block knows at a time."""
+    rows = _one_district(300, 60, 1)
+    blocks, places = rows[~rows["is_place"]], rows[rows["is_place"]]
+    away = np.hypot(blocks["x"].to_numpy()[:, None] - places["x"].to_numpy(), blocks["y"].to_numpy()[:, None] - places["y"].to_numpy())
+    still, want = np.unique(away.argmin(1)), []
+    start = len(still)
+    while len(still) > 1:
+        two = np.sort(away[:, still], axis=1)[:, :2]
+        using = away[:, still].argmin(1)
+        cost = np.bincount(using, blocks["voters"] * (two[:, 1] - two[:, 0]), len(still))
+        best = int(cost.argmin())
+        want.append((int(places["id"].iloc[still[best]]), int((using == best).sum()), pytest.approx(cost[best])))
+        still = np.delete(still, best)
+    got = closures._close_in_group(rows)
+    assert list(got[["voting_place_id", "blocks_moved", "added"]].itertuples(index=False, name=None))[:-1] == want
+    assert got["open"].iloc[-1] == start
+
+
+def test_a_crowded_district_takes_memory_for_its_points_not_for_their_pairs():
+    rows = _one_district(6000, 2000, 10)
+    tracemalloc.start()
+    closures._close_in_group(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 6000 * 2000
+
+
 def test_typed_places_find_their_match(spark):
     names, streets = ["Hillcrest Hall", "Maple Arena", "Bayside School", "Cedar Club"], ["Fir Road", "Larch Street", "Alder Way"]
     places = [(n, names[n % 4], f"{1000 + 37 * n} {streets[n % 3]}") for n in range(120)] + [(500, "Maple Arena", "1037 Larch Street")]
